@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_KM, degree_distance2, haversine_km
+from roadlens.session import ensure_shared_dir
 
 INLINE_SITE_LIMIT = 2048
 
@@ -80,6 +81,7 @@ def _inline_nearest(points: DataFrame, site_rows: list, lat: str, lon: str,
 def _grid_nearest(points: DataFrame, sites: DataFrame, lat: str, lon: str, metric: Metric,
                   prefix: str, cell_deg: float, max_rounds: int) -> DataFrame:
     key = "_point_id"
+    ensure_shared_dir(points.sparkSession)
     # Materialise the point ids once, so every round and the final join see the same ids.
     pts = points.withColumn(key, F.monotonically_increasing_id()).checkpoint()
     pending = pts.select(key, lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())

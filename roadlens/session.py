@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -24,6 +25,7 @@ def local_session(app: str = "roadlens", cpus: int | str = "*", shuffle_partitio
         SparkSession.builder.master(f"local[{cpus}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -53,7 +55,7 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark)
+    shared = checkpoint_dir(spark) or _local_fallback(spark)
     if not shared:
         raise RuntimeError(
             "No shared output folder: set spark.checkpoint.dir (or spark.roadlens.output.dir) "
@@ -62,6 +64,24 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared}/roadlens"
 
 
+def _local_fallback(spark: SparkSession) -> str | None:
+    """In local mode only, a fresh private folder when no shared folder is configured; a
+    cluster must name its shared folder instead."""
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
+    return checkpoint_dir(spark)
+
+
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set up as ``output_root`` would (local mode only)."""
+    output_root(spark)
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        raise RuntimeError("No checkpoint folder: set spark.checkpoint.dir")
+    return folder
+
+
 def input_key(data_dir: str) -> str:
     """A short stable token for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
