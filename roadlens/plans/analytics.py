@@ -226,3 +226,4 @@ def selection_match_counts(accidents: DataFrame, selections: DataFrame) -> DataF
             .select("selection_id",
                     F.coalesce("accident_rows", F.lit(0)).cast("long").alias("accident_rows"),
                     F.coalesce("distinct_cases", F.lit(0)).cast("long").alias("distinct_cases")))
+

@@ -197,12 +197,13 @@ def build_star(accidents: DataFrame, weather: DataFrame, density: DataFrame) ->
 
 
 
-def lake_sql(body: str) -> str:
-    """Prefix DuckDB SQL with the three lake tables computed from the landed tables."""
+def lake_sql(body: str, ctes: str = "") -> str:
+    """Prefix DuckDB SQL with the three lake tables computed from the landed tables, plus any
+    further common table expressions (``ctes`` starts with a comma)."""
     from roadlens.plans.ingest import ACCIDENTS_SQL, DENSITY_LAKE_SQL, WEATHER_LAKE_SQL
 
     return (f"WITH accidents AS ({ACCIDENTS_SQL}),\nweather AS ({WEATHER_LAKE_SQL}),\n"
-            f"density AS ({DENSITY_LAKE_SQL})\n{body}")
+            f"density AS ({DENSITY_LAKE_SQL}){ctes}\n{body}")
 
 
 # DuckDB SQL of the seven models, as the original warehouse defined them (independent check).

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -50,14 +51,22 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    """Comparable form of a cell: floats to 6 places (integral floats as ints, since pandas
+    widens nullable integer columns), dates and timestamps as naive datetimes."""
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6)
+        return int(value) if value.is_integer() else round(value, 6)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, datetime.date):
+        return datetime.datetime(value.year, value.month, value.day)
+    if hasattr(value, "item"):
+        return _norm(value.item())
     return value
 
 
