@@ -1,7 +1,7 @@
 """Keep the current version of each key.
 
-``latest_per_key`` is a hash aggregate with ``max_by`` over a struct of the row, not a window:
-partial aggregation collapses the versions of a key inside each input partition before the
+``latest_per_key`` is an aggregate (``max`` over a struct led by the version column), not a
+window: partial aggregation collapses the versions of a key inside each input partition before the
 shuffle, so a key that holds a third of all rows costs one row per partition, never a sort
 of all its versions in one task.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at") -> DataFrame:
-    """One row per distinct ``keys``: the row with the greatest ``order_col`` (among rows tied
-    on it, an arbitrary one). Columns and their order are kept."""
+    """One row per distinct ``keys``: the row with the greatest ``order_col``. Rows tied on it
+    are told apart by their remaining values in column order (greatest first, NULL lowest), so
+    the choice is deterministic. Columns and their order are kept."""
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others]).alias("_row")
+    packed = F.struct(F.col(order_col).alias("_order"), *[F.col(c) for c in others])
     return (df.groupBy(*keys)
-            .agg(F.max_by(packed, F.col(order_col)).alias("_row"))
+            .agg(F.max(packed).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
             .select(*df.columns))

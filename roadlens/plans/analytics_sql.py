@@ -9,6 +9,7 @@ tests can hold the plans to it.
 from __future__ import annotations
 
 from roadlens.plans.star import lake_sql
+from roadlens.streaming.sql import UPSERT_WEATHER_HOURS_SQL
 
 CURRENT_ACCIDENTS_CTE = """,
 current AS (
@@ -16,20 +17,8 @@ current AS (
     QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY loaded_at DESC) = 1)"""
 
 CURRENT_WEATHER_CTE = """,
-weather_versions AS (
-    SELECT split_part(source_file, '.', 1) AS station, year, month, day,
-           CAST(floor(round(hour * 86400) / 3600) AS INTEGER) % 24 AS hour,
-           CASE WHEN isnan(air_temperature) THEN NULL ELSE air_temperature END AS air_temperature,
-           CASE WHEN isnan(hourly_maximum_wind_speed) THEN NULL ELSE hourly_maximum_wind_speed END
-               AS hourly_maximum_wind_speed,
-           CASE WHEN isnan(hourly_precipitation_total) THEN NULL ELSE hourly_precipitation_total END
-               AS hourly_precipitation_total,
-           loaded_at
-    FROM weather_hours),
 current_weather AS (
-    SELECT * FROM weather_versions
-    QUALIFY row_number() OVER (PARTITION BY station, year, month, day, hour
-                               ORDER BY loaded_at DESC) = 1)"""
+    SELECT * FROM (""" + UPSERT_WEATHER_HOURS_SQL + "))"
 
 COUNTY_KEY = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 PARSED_TIME = ("CASE WHEN regexp_full_match(time, "
