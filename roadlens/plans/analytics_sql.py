@@ -316,3 +316,12 @@ UNION ALL SELECT {_HOURLY}, 'bad_hour_cell' FROM weather_hours
 WHERE {_nan_free('hour')} < 0 OR {_nan_free('hour')} >= 1
 UNION ALL SELECT {_HOURLY}, 'bad_date' FROM weather_hours
 WHERE try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NULL"""
+
+TOP_DANGEROUS_SEGMENTS_SQL = f"""
+SELECT survey_year, CAST(position AS INTEGER) AS position, road_number, start, "end", aadt,
+       accidents, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY survey_year ORDER BY rate DESC, accidents DESC,
+                               road_number, start, "end", aadt) AS position
+  FROM ({ROAD_SEGMENT_ACCIDENT_RATES_SQL})
+  WHERE accidents >= 3 AND rate IS NOT NULL)
+WHERE position <= 10"""
