@@ -13,14 +13,9 @@ SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
 def parse_register_time(text: Column) -> Column:
     """Timestamp (without zone) of text that is exactly ``yyyy-MM-dd HH:mm:ss`` and a real
-    date-time; NULL for anything else (other layouts, junk, impossible dates)."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    seconds = part(18, 2)
-    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
-                                     part(15, 2), seconds)
-    return F.when(text.rlike(ISO_TIME_PATTERN) & (seconds < 60), stamp)
+    date-time; NULL for anything else (other layouts, junk, impossible dates or times). The
+    pattern fixes the layout; the cast checks the calendar."""
+    return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def season(ts: Column) -> Column:

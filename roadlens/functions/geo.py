@@ -88,7 +88,8 @@ def haversine_km(lat: Column, lon: Column, site_lat: Column, site_lon: Column) -
     p1, p2 = F.radians(lat), F.radians(site_lat)
     dphi = p2 - p1
     dlmb = F.radians(site_lon) - F.radians(lon)
-    h = F.pow(F.sin(dphi / 2), F.lit(2.0)) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), F.lit(2.0))
+    h = (F.pow(F.sin(dphi / 2), F.lit(2.0))
+         + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), F.lit(2.0)))
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 

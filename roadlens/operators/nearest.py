@@ -31,11 +31,13 @@ INLINE_SITE_LIMIT = 2048
 
 @dataclass(frozen=True)
 class Metric:
-    """A ranking distance between (lat, lon) pairs and a lower bound on it for any site
-    outside the 3×3 block of cells ``width`` degrees wide around a point."""
+    """A ranking distance between (lat, lon) pairs: as a Column function, as the same formula in
+    SQL text (placeholders ``{lat}``, ``{lon}``, ``{site_lat}``, ``{site_lon}``), and a lower
+    bound on it for any site outside the 3×3 block of cells ``width`` degrees wide."""
 
     name: str
     distance: Callable[[Column, Column, Column, Column], Column]
+    sql: str
     reach: Callable[[Column, float], Column]
 
 
@@ -52,23 +54,38 @@ def _haversine_reach(lat: Column, width: float) -> Column:
 
 
 # Squared straight distance in raw degrees (the original station lookup).
-DEGREES = Metric("degrees", degree_distance2, _degree_reach)
+DEGREES = Metric(
+    "degrees", degree_distance2,
+    "(pow({lat} - {site_lat}, 2.0D) + pow({lon} - {site_lon}, 2.0D))",
+    _degree_reach)
 # Great-circle distance in kilometres.
-HAVERSINE = Metric("haversine", haversine_km, _haversine_reach)
+HAVERSINE = Metric(
+    "haversine", haversine_km,
+    "(" + repr(2 * EARTH_RADIUS_KM) + "D * asin(sqrt(least(1.0D, "
+    "pow(sin((radians({site_lat}) - radians({lat})) / 2), 2.0D) + cos(radians({lat})) "
+    "* cos(radians({site_lat})) * pow(sin((radians({site_lon}) - radians({lon})) / 2), 2.0D)))))",
+    _haversine_reach)
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(value: float) -> str:
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
 def _inline_nearest(points: DataFrame, site_rows: list, lat: str, lon: str,
                     metric: Metric, prefix: str) -> DataFrame:
+    """Nearest site as one ``least`` over literal per-site structs, all inside codegen. The
+    expression is rendered as SQL text once, so it costs one call to build."""
     candidates = [
-        F.struct(
-            metric.distance(F.col(lat), F.col(lon), F.lit(float(r["lat"])),
-                            F.lit(float(r["lon"]))).alias("d"),
-            F.lit(int(r["ordinal"])).cast("long").alias("ordinal"),
-            F.lit(r["station"]).alias("station"),
-        )
-        for r in site_rows
-    ]
-    best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
+        "named_struct('d', "
+        + metric.sql.format(lat=f"`{lat}`", lon=f"`{lon}`", site_lat=_sql_double(r["lat"]),
+                            site_lon=_sql_double(r["lon"]))
+        + f", 'ordinal', CAST({int(r['ordinal'])} AS BIGINT), 'station', {_sql_text(r['station'])})"
+        for r in site_rows]
+    best = F.expr(f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0])
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     return (points
             .withColumn("_best", F.when(located, best))
@@ -125,10 +142,11 @@ def nearest_site(points: DataFrame, sites: DataFrame, metric: Metric = DEGREES,
 
     ``sites`` needs ``ordinal``, ``station``, ``lat`` and ``lon``."""
     sites = sites.select("ordinal", "station", "lat", "lon")
-    n_sites = sites.count()
-    if n_sites == 0:
+    # One bounded read decides the strategy: at most inline_limit + 1 rows reach the driver.
+    rows = sites.limit(inline_limit + 1).collect()
+    if not rows:
         raise ValueError("nearest_site: the site table is empty")
-    if n_sites <= inline_limit:
-        rows = sites.orderBy("ordinal").collect()
-        return _inline_nearest(points, rows, lat, lon, metric, prefix)
+    if len(rows) <= inline_limit:
+        return _inline_nearest(points, sorted(rows, key=lambda r: r["ordinal"]), lat, lon,
+                               metric, prefix)
     return _grid_nearest(points, sites, lat, lon, metric, prefix, cell_deg, max_rounds)

@@ -24,8 +24,9 @@ COUNTY_KEY = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 PARSED_TIME = ("CASE WHEN regexp_full_match(time, "
                "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
                "THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END")
-HAVERSINE_KM = ("2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - a.lat) / 2), 2) "
-                "+ cos(radians(a.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - a.lon) / 2), 2))))")
+HAVERSINE_KM = ("2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(s.lat) - radians(a.lat)) / 2), 2) "
+                "+ cos(radians(a.lat)) * cos(radians(s.lat)) "
+                "* pow(sin((radians(s.lon) - radians(a.lon)) / 2), 2))))")
 DENSITY_BAND = """CASE WHEN {c} < 2000 THEN '0-2000' WHEN {c} < 5000 THEN '2000-5000'
                  WHEN {c} < 10000 THEN '5000-10000' WHEN {c} >= 10000 THEN '10000+' END"""
 WEATHER_CLASS = """CASE WHEN {p} = 0 AND {w} < 7 THEN 'Dry and calm'
