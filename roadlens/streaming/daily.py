@@ -1,134 +1,69 @@
 """Streaming daily accident counts that late records and revisions correct.
 
-Per-case state lives in the stream's state store (``applyInPandasWithState`` keyed by case):
-it holds the current version of the case. When a later version arrives, the operator emits a
-retraction of the old version's contribution and the new version's contribution; an equal or
-older version emits nothing. A late record therefore counts on its own day, and a revision
-replaces its earlier version instead of adding to it.
-
-The emitted deltas are folded into the daily table by a ``foreachBatch`` sink. The daily table
-is small (days × counties), so each batch writes a complete new version under
-``batch_id=<n>``; a replayed batch rewrites the same version from the same predecessor, which
-makes the sink idempotent. The current table is the greatest version.
+Per-case state lives in the stream's state store: a streaming aggregation keyed by case keeps
+the case's latest version (greatest load time). Each micro-batch therefore sees, in complete
+output mode, the current version of every case, and the daily table is recomputed from those
+versions: a late record counts on its own day, and a revision replaces its earlier version
+instead of adding to it. All of it runs in the JVM; no per-case Python.
+
+The daily table (days × counties, small) is written as a complete new version under
+``batch_id=<n>`` by each batch. A replayed batch rewrites the same version from the same
+state, so the sink is idempotent; readers take the greatest version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.functions.calendar import parse_register_time
 
-DELTA_SCHEMA = "day_no int, county string, accidents long, deaths long, injured long"
-STATE_SCHEMA = "loaded_us long, day_no int, county string, deaths long, injured long"
 DAILY_COLUMNS = ("accident_date", "county", "accidents", "deaths", "injured")
+DAILY_SCHEMA = "accident_date date, county string, accidents long, deaths long, injured long"
 
 
-def case_versions(crashes: DataFrame) -> DataFrame:
-    """Per delivered row: case, version (microseconds of ``loaded_at``), accident day number
-    (NULL when the time does not parse) and its contribution."""
+def latest_case_versions(crashes: DataFrame) -> DataFrame:
+    """Per case, its latest delivered version: accident date (NULL when the time does not
+    parse), county and counts. Works on a stream (state kept per case) or a batch."""
     ts = parse_register_time(F.col("time"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return crashes.select(
-        "case_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("loaded_at").cast("timestamp_ntz"))
-        .alias("loaded_us"),
-        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).alias("day_no"),
-        "county",
-        F.coalesce(F.col("num_dead"), F.lit(0)).cast("long").alias("deaths"),
-        F.coalesce(F.col("num_injured"), F.lit(0)).cast("long").alias("injured"))
-
-
-def _contribution(row: dict, sign: int) -> dict:
-    return {"day_no": row["day_no"], "county": row["county"], "accidents": sign,
-            "deaths": sign * int(row["deaths"]), "injured": sign * int(row["injured"])}
-
-
-def update_case(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one case; emit the change of its daily contribution."""
-    latest = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["loaded_us"].idxmax()]
-        if latest is None or int(top["loaded_us"]) > latest["loaded_us"]:
-            latest = {"loaded_us": int(top["loaded_us"]),
-                      "day_no": None if pd.isna(top["day_no"]) else int(top["day_no"]),
-                      "county": None if pd.isna(top["county"]) else str(top["county"]),
-                      "deaths": int(top["deaths"]), "injured": int(top["injured"])}
-    if latest is None:
-        return
-    out = []
-    if state.exists:
-        loaded_us, day_no, county, deaths, injured = state.get
-        if latest["loaded_us"] <= loaded_us:
-            return
-        if day_no is not None:
-            out.append(_contribution({"day_no": day_no, "county": county, "deaths": deaths,
-                                      "injured": injured}, -1))
-    if latest["day_no"] is not None:
-        out.append(_contribution(latest, 1))
-    state.update((latest["loaded_us"], latest["day_no"], latest["county"], latest["deaths"],
-                  latest["injured"]))
-    if out:
-        yield pd.DataFrame(out, columns=["day_no", "county", "accidents", "deaths", "injured"])
-
-
-def case_deltas(crash_stream: DataFrame) -> DataFrame:
-    """Stream of daily-count changes caused by new case versions."""
-    return (case_versions(crash_stream)
-            .groupBy("case_id")
-            .applyInPandasWithState(update_case, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return versions.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def fold_deltas(deltas: DataFrame, batch_id: int, table: str) -> None:
-    """Write version ``batch_id`` of the daily table: the previous version plus ``deltas``."""
-    spark = deltas.sparkSession
-    change = (deltas.groupBy("day_no", "county")
-              .agg(F.sum("accidents").alias("accidents"), F.sum("deaths").alias("deaths"),
-                   F.sum("injured").alias("injured"))
-              .select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_no"))
-                      .alias("accident_date"), "county", "accidents", "deaths", "injured"))
-    previous = _latest_version(spark, table, before=batch_id)
-    combined = change if previous is None else previous.select(*DAILY_COLUMNS).unionByName(change)
-    new = (combined.groupBy("accident_date", "county")
-           .agg(F.sum("accidents").alias("accidents"), F.sum("deaths").alias("deaths"),
-                F.sum("injured").alias("injured"))
-           .where(F.col("accidents") != 0))
-    new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    version = F.struct(
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        F.to_date(ts).alias("accident_date"),
+        F.col("county").alias("county"),
+        F.col("num_dead").alias("num_dead"),
+        F.col("num_injured").alias("num_injured"))
+    return crashes.groupBy("case_id").agg(F.max(version).alias("v"))
+
+
+def daily_counts(latest: DataFrame) -> DataFrame:
+    """Daily accidents, deaths and injuries per county over current case versions."""
+    return (latest.select("v.*").where(F.col("accident_date").isNotNull())
+            .groupBy("accident_date", "county")
+            .agg(F.count(F.lit(1)).alias("accidents"),
+                 F.coalesce(F.sum("num_dead"), F.lit(0)).cast("long").alias("deaths"),
+                 F.coalesce(F.sum("num_injured"), F.lit(0)).cast("long").alias("injured")))
+
+
+def write_version(latest: DataFrame, batch_id: int, table: str) -> None:
+    """Write version ``batch_id`` of the daily table from the current case versions."""
+    daily_counts(latest).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def run_daily_counts(crash_stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Process every available delivery and fold the resulting changes into ``table``."""
-    (case_deltas(crash_stream).writeStream
-     .foreachBatch(lambda df, batch_id: fold_deltas(df, batch_id, table))
-     .option("checkpointLocation", checkpoint).outputMode("append")
+    """Process every available delivery and refresh ``table`` after each micro-batch."""
+    (latest_case_versions(crash_stream).writeStream
+     .outputMode("complete")
+     .foreachBatch(lambda df, batch_id: write_version(df, batch_id, table))
+     .option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
 def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of the daily table."""
-    latest = _latest_version(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "accident_date date, county string, accidents long, "
-                                         "deaths long, injured long")
-    return latest.select(*DAILY_COLUMNS)
+    try:
+        versions = spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == last).select(*DAILY_COLUMNS)
