@@ -90,8 +90,15 @@ def _sql_number(value: float) -> str:
 
 def _accidents_sql() -> str:
     from roadlens.functions import geo
+    from roadlens.sources.headers import ACCIDENT_HEADERS
 
     c = geo.LCC
+    replaced = {
+        "time": "g._ts AS time", "x": "g._lat AS x", "y": "g._lon AS y",
+        "road_kilometer": "CASE WHEN isnan(g.road_kilometer) THEN NULL ELSE g.road_kilometer END AS road_kilometer",
+    }
+    register_columns = ",\n       ".join(
+        replaced.get(col, f"g.{col}") for col in [*ACCIDENT_HEADERS.values(), "loaded_at"])
     return f"""
 WITH located AS (
     SELECT cr.*,
@@ -121,9 +128,7 @@ WITH located AS (
     FROM geographic g, weather_stations s
     GROUP BY g._rid
 )
-SELECT g.* EXCLUDE (_dx, _dy, _rid, _chi, _dlon, _lat, _lon, _ts, time, x, y, road_kilometer),
-       g._ts AS time, g._lat AS x, g._lon AS y,
-       CASE WHEN isnan(g.road_kilometer) THEN NULL ELSE g.road_kilometer END AS road_kilometer,
+SELECT {register_columns},
        n.nearest_station,
        CAST(year(g._ts) AS INTEGER) AS year, CAST(month(g._ts) AS INTEGER) AS month,
        CAST(day(g._ts) AS INTEGER) AS day, CAST(hour(g._ts) AS INTEGER) AS hour,

@@ -15,6 +15,7 @@ _MODELS_SQL = {
     "parties_dim": star.PARTIES_DIM_SQL,
 }
 
+INGEST_ACCIDENTS_SQL = ACCIDENTS_SQL
 INGEST_WEATHER_SQL = WEATHER_LAKE_SQL
 INGEST_DENSITY_SQL = DENSITY_LAKE_SQL
 
