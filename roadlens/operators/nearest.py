@@ -83,7 +83,8 @@ def _inline_nearest(points: DataFrame, site_rows: list, lat: str, lon: str,
         "named_struct('d', "
         + metric.sql.format(lat=f"`{lat}`", lon=f"`{lon}`", site_lat=_sql_double(r["lat"]),
                             site_lon=_sql_double(r["lon"]))
-        + f", 'ordinal', CAST({int(r['ordinal'])} AS BIGINT), 'station', {_sql_text(r['station'])})"
+        + f", 'ordinal', CAST({int(r['ordinal'])} AS BIGINT), 'station', {_sql_text(r['station'])}, "
+        + f"'lat', {_sql_double(r['lat'])}, 'lon', {_sql_double(r['lon'])})"
         for r in site_rows]
     best = F.expr(f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0])
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
@@ -91,7 +92,9 @@ def _inline_nearest(points: DataFrame, site_rows: list, lat: str, lon: str,
             .withColumn("_best", F.when(located, best))
             .withColumns({f"{prefix}station": F.col("_best.station"),
                           f"{prefix}ordinal": F.col("_best.ordinal"),
-                          f"{prefix}distance": F.col("_best.d")})
+                          f"{prefix}distance": F.col("_best.d"),
+                          f"{prefix}lat": F.col("_best.lat"),
+                          f"{prefix}lon": F.col("_best.lon")})
             .drop("_best"))
 
 
@@ -118,7 +121,8 @@ def _grid_nearest(points: DataFrame, sites: DataFrame, lat: str, lon: str, metri
                 .withColumn("d", metric.distance(F.col(lat), F.col(lon), F.col("s_lat"),
                                                  F.col("s_lon")))
                 .groupBy(key)
-                .agg(F.min(F.struct("d", "ordinal", "station")).alias("b")))
+                .agg(F.min(F.struct("d", "ordinal", "station", F.col("s_lat").alias("lat"),
+                                    F.col("s_lon").alias("lon"))).alias("b")))
         last = round_no == max_rounds - 1
         scored = pending.join(best, key, "left").checkpoint()
         done = F.col("b").isNotNull() & (F.lit(last) | (F.col("b.d") <= metric.reach(F.col(lat), width)))
@@ -129,7 +133,9 @@ def _grid_nearest(points: DataFrame, sites: DataFrame, lat: str, lon: str, metri
     return (pts.join(found, key, "left")
             .withColumns({f"{prefix}station": F.col("b.station"),
                           f"{prefix}ordinal": F.col("b.ordinal"),
-                          f"{prefix}distance": F.col("b.d")})
+                          f"{prefix}distance": F.col("b.d"),
+                          f"{prefix}lat": F.col("b.lat"),
+                          f"{prefix}lon": F.col("b.lon")})
             .drop("b", key))
 
 
@@ -137,8 +143,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, metric: Metric = DEGREES,
                  lat: str = "lat", lon: str = "lon", prefix: str = "nearest_",
                  inline_limit: int = INLINE_SITE_LIMIT, cell_deg: float = 0.25,
                  max_rounds: int = 12) -> DataFrame:
-    """Add ``<prefix>station``, ``<prefix>ordinal`` and ``<prefix>distance`` (the metric value
-    for the chosen site) to every point; NULL for points without coordinates.
+    """Add ``<prefix>station``, ``<prefix>ordinal``, ``<prefix>distance`` (the metric value
+    for the chosen site) and the site's ``<prefix>lat``/``<prefix>lon`` to every point; NULL
+    for points without coordinates.
 
     ``sites`` needs ``ordinal``, ``station``, ``lat`` and ``lon``."""
     sites = sites.select("ordinal", "station", "lat", "lon")

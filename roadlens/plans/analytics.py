@@ -70,11 +70,8 @@ def nearest_station_metric_disagreement(crashes: DataFrame, stations: DataFrame)
     pts = reproject_coordinates(crashes)
     both = nearest_site(nearest_site(pts, stations, DEGREES, prefix="d_"), stations, HAVERSINE,
                         prefix="k_")
-    site = stations.select(F.col("ordinal").alias("d_ordinal"), F.col("lat").alias("d_lat"),
-                           F.col("lon").alias("d_lon"))
     differ = both.where(F.col("d_ordinal") != F.col("k_ordinal"))
-    # The station table is small and size-checked by nearest_site; the lookup is an equi-join.
-    return (differ.join(F.broadcast(site), "d_ordinal")
+    return (differ
             .select("case_id", "loaded_at", F.col("d_station").alias("station_deg"),
                     F.col("k_station").alias("station_km"),
                     (haversine_km(F.col("lat"), F.col("lon"), F.col("d_lat"), F.col("d_lon"))

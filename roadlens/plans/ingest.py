@@ -50,7 +50,8 @@ def ingest_accidents(crashes: DataFrame, stations: DataFrame) -> DataFrame:
            .withColumns(calendar_columns(F.col("time")))
            .withColumns({"season": season(F.col("time")),
                          "urban": urban_label(F.col("is_settlement"))}))
-    return out.drop("lat", "lon", "_near_station", "_near_ordinal", "_near_distance")
+    return out.drop("lat", "lon", "_near_station", "_near_ordinal", "_near_distance",
+                    "_near_lat", "_near_lon")
 
 
 def ingest_weather(hours: DataFrame) -> DataFrame:

@@ -41,6 +41,21 @@ def local_session(app: str = "roadlens", cpus: int | str = "*", shuffle_partitio
     return spark
 
 
+def cluster_conf(total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Settings for large inputs: adaptive execution coalesces the generous initial shuffle
+    width down to partitions of about ``target_partition_mb`` and splits skewed join
+    partitions; scans split files to the same size. Pass to the session builder."""
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 4)),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, if one is configured."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
