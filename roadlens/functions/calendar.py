@@ -21,7 +21,7 @@ def parse_register_time(text: Column) -> Column:
 def season(ts: Column) -> Column:
     """Meteorological-style season with inclusive bounds: Winter 21 Dec - 19 Mar, Spring
     20 Mar - 21 Jun, Summer 22 Jun - 23 Sep, Fall 24 Sep - 20 Dec. A missing time falls
-    through every comparison and is labelled Spring, as the dashboard data always was."""
+    through every comparison and is labelled Spring, so such rows still carry a season."""
     md = F.month(ts) * 100 + F.dayofmonth(ts)
     return (F.when((md > 1220) | (md < 320), "Winter")
             .when(md > 923, "Fall")

@@ -79,7 +79,7 @@ def grid_to_wgs84(northing: Column, easting: Column) -> tuple[Column, Column]:
 
 
 def degree_distance2(lat: Column, lon: Column, site_lat: Column, site_lon: Column) -> Column:
-    """Squared straight distance in raw degrees, the metric of the original station lookup."""
+    """Squared straight distance in raw degrees, the metric stations are assigned by."""
     return F.pow(lat - site_lat, F.lit(2.0)) + F.pow(lon - site_lon, F.lit(2.0))
 
 

@@ -53,7 +53,7 @@ def _haversine_reach(lat: Column, width: float) -> Column:
     return F.lit(EARTH_RADIUS_KM) * F.least(F.lit(w), across_meridians, to_pole)
 
 
-# Squared straight distance in raw degrees (the original station lookup).
+# Squared straight distance in raw degrees (the metric stations are assigned by).
 DEGREES = Metric(
     "degrees", degree_distance2,
     "(pow({lat} - {site_lat}, 2.0D) + pow({lon} - {site_lon}, 2.0D))",

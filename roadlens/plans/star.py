@@ -206,7 +206,7 @@ def lake_sql(body: str, ctes: str = "") -> str:
             f"density AS ({DENSITY_LAKE_SQL}){ctes}\n{body}")
 
 
-# DuckDB SQL of the seven models, as the original warehouse defined them (independent check).
+# DuckDB SQL of the seven models, written as plain joins over the landed tables (independent check).
 ACCIDENT_FACT_SQL = lake_sql("""
 SELECT case_id AS id, case_id AS time_id, case_id AS location_id, case_id AS weather_id,
        case_id AS parties_id, case_id AS road_id, num_people, num_vehicles, num_dead, num_injured
