@@ -195,3 +195,14 @@ def weather_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hour rows breaking physical or logical rules, written to quarantine."""
     out = quality.weather_range_violations(common.weather_rows(spark, data_dir))
     return common.write_table(out, common.table_dir(spark, data_dir, "quarantine/weather_hours"))
+
+
+def participant_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity of current accidents by participant type."""
+    return analytics.participant_severity(current_accidents(spark, data_dir))
+
+
+def station_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far located accidents lie from the weather station they are assigned to."""
+    return analytics.station_distance_profile(common.crashes(spark, data_dir),
+                                              common.stations(spark, data_dir))

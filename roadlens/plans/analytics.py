@@ -224,3 +224,51 @@ def selection_match_counts(accidents: DataFrame, selections: DataFrame) -> DataF
                     F.coalesce("accident_rows", F.lit(0)).cast("long").alias("accident_rows"),
                     F.coalesce("distinct_cases", F.lit(0)).cast("long").alias("distinct_cases")))
 
+
+
+# The seventeen participant flags of the register, as columns of the accident rows.
+PARTICIPANT_FLAGS = (
+    "drunk_driver_involved", "light_vehicle_driver_involved", "pedestrian_involved",
+    "passenger_involved", "terrain_vehicle_driver_involved", "elder_driver_involved",
+    "bus_driver_involved", "truck_driver_involved", "public_transport_driver_involved",
+    "car_driver_involved", "motorcyclist_involved", "moped_driver_involved", "cyclist_involved",
+    "underage_involved", "provisional_driving_license_involved", "safety_equipment_not_used",
+    "motor_vehicle_driver_involved",
+)
+
+# Accidents farther than this from their weather station are poorly represented by it.
+FAR_FROM_STATION_KM = 25.0
+
+
+def participant_severity(current: DataFrame) -> DataFrame:
+    """Severity of current accidents by participant type: for each flag, the accidents where it
+    is ``1``, their deaths and injuries, deaths per 100 accidents and casualties per accident.
+    The flags are unpivoted and aggregated map-side, so each task shuffles one row per flag."""
+    ids = ["case_id", "num_dead", "num_injured"]
+    long = (current.select(*ids, *PARTICIPANT_FLAGS)
+            .unpivot(ids, list(PARTICIPANT_FLAGS), "participant", "flag")
+            .where(F.col("flag") == "1"))
+    return (long.groupBy("participant")
+            .agg(F.count(F.lit(1)).alias("accidents"),
+                 F.coalesce(F.sum("num_dead"), F.lit(0)).cast("long").alias("deaths"),
+                 F.coalesce(F.sum("num_injured"), F.lit(0)).cast("long").alias("injured"),
+                 F.sum(F.col("num_dead") + F.col("num_injured")).alias("_cas"))
+            .select("participant", "accidents", "deaths", "injured",
+                    (F.lit(100.0) * F.col("deaths") / F.col("accidents")).alias("deaths_per_100"),
+                    (F.coalesce(F.col("_cas"), F.lit(0)) / F.col("accidents"))
+                    .alias("casualties_per_accident")))
+
+
+def station_distance_profile(crashes: DataFrame, stations: DataFrame,
+                             far_km: float = FAR_FROM_STATION_KM) -> DataFrame:
+    """How well each station represents the accidents assigned to it: accident rows, mean and
+    greatest great-circle distance to the station, and the share farther than ``far_km``."""
+    from roadlens.functions.geo import haversine_km
+
+    pts = nearest_site(reproject_coordinates(crashes), stations, DEGREES, prefix="s_")
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
+    return (pts.withColumn("km", km)
+            .groupBy(F.col("s_station").alias("station"))
+            .agg(F.count(F.lit(1)).alias("accidents"), F.avg("km").alias("mean_km"),
+                 F.max("km").alias("max_km"),
+                 F.avg((F.col("km") > far_km).cast("double")).alias("share_far")))

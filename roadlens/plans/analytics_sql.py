@@ -8,6 +8,7 @@ tests can hold the plans to it.
 
 from __future__ import annotations
 
+from roadlens.plans.analytics import PARTICIPANT_FLAGS
 from roadlens.plans.star import lake_sql
 from roadlens.streaming.sql import UPSERT_WEATHER_HOURS_SQL
 
@@ -326,3 +327,18 @@ SELECT survey_year, CAST(position AS INTEGER) AS position, road_number, start, "
   FROM ({ROAD_SEGMENT_ACCIDENT_RATES_SQL})
   WHERE accidents >= 3 AND rate IS NOT NULL)
 WHERE position <= 10"""
+
+PARTICIPANT_SEVERITY_SQL = lake_sql("""
+SELECT participant, count(*) AS accidents, coalesce(sum(num_dead), 0) AS deaths,
+       coalesce(sum(num_injured), 0) AS injured,
+       100.0 * coalesce(sum(num_dead), 0) / count(*) AS deaths_per_100,
+       coalesce(sum(num_dead + num_injured), 0) / count(*) AS casualties_per_accident
+FROM (UNPIVOT (SELECT case_id, num_dead, num_injured, """ + ", ".join(PARTICIPANT_FLAGS) + """ FROM current)
+      ON COLUMNS(* EXCLUDE (case_id, num_dead, num_injured)) INTO NAME participant VALUE flag)
+WHERE flag = '1'
+GROUP BY participant""", CURRENT_ACCIDENTS_CTE)
+
+STATION_DISTANCE_PROFILE_SQL = lake_sql("""
+SELECT station, count(*) AS accidents, avg(km) AS mean_km, max(km) AS max_km,
+       avg(CASE WHEN km > 25.0 THEN 1.0 ELSE 0.0 END) AS share_far
+FROM deg GROUP BY station""", _PAIRS_CTE)

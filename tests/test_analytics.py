@@ -39,6 +39,8 @@ CASES = [
     (jobs.season_weather_matrix, sql.SEASON_WEATHER_MATRIX_SQL),
     (jobs.crash_quarantine, sql.CRASH_QUARANTINE_SQL),
     (jobs.weather_range_violations, sql.WEATHER_RANGE_VIOLATIONS_SQL),
+    (jobs.participant_severity, sql.PARTICIPANT_SEVERITY_SQL),
+    (jobs.station_distance_profile, sql.STATION_DISTANCE_PROFILE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
