@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import ingest, star
-from roadlens.session import job_dir
+from roadlens.session import job_dir, new_build_id
 from roadlens.sources.tables import (CRASH_RECORDS, REPORT_SELECTIONS, TRAFFIC_COUNTS,
                                      WEATHER_HOURS, WEATHER_STATIONS, read_table)
 
@@ -56,14 +56,17 @@ def star_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing what was there) and return the written table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new build of the table at ``path`` and return the written build. Each
+    build gets its own folder (``build=<id>``), so the previous build stays readable until the
+    new one is complete, and nothing an earlier run wrote is removed."""
+    folder = f"{path}/build={new_build_id()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Stable location of a single-table job output."""
+    """Location of the builds of a single-table job output."""
     return job_dir(spark, data_dir, "tables", name)

@@ -16,6 +16,11 @@ from roadlens.streaming import daily, incremental, upsert
 
 STATION_HOUR = ["station", "year", "month", "day", "hour"]
 
+# Version of the stored stream state. A change to a stateful operator or to the layout of its
+# output gets a new number, and with it new folders: a checkpoint is only ever resumed by the
+# operator that wrote it.
+STATE_LAYOUT = "layout-2"
+
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return incremental.delivery_stream(spark, data_dir, f"{name}.parquet",
@@ -46,16 +51,19 @@ UPSERT_WEATHER_COLUMNS = ingest.WEATHER_LAKE_COLUMNS + ("loaded_at",)
 
 def upsert_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge weather deliveries into one current row per station-hour."""
-    root = job_dir(spark, data_dir, "upsert", "weather_hours")
+    root = job_dir(spark, data_dir, "upsert", "weather_hours", STATE_LAYOUT)
     stream = ingest.ingest_weather_versions(_feed(spark, data_dir, WEATHER_HOURS))
     upsert.upsert_stream(stream, f"{root}/table", f"{root}/checkpoint", STATION_HOUR,
                          "loaded_at", "year")
-    return warehouse.read_parquet(spark, f"{root}/table", UPSERT_WEATHER_COLUMNS)
+    current = upsert.read_current(spark, f"{root}/table", "year", UPSERT_WEATHER_COLUMNS)
+    if current is None:
+        return spark.createDataFrame([], stream.schema).select(*UPSERT_WEATHER_COLUMNS)
+    return current
 
 
 def daily_accidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accident, death and injury counts per county that later versions correct."""
-    root = job_dir(spark, data_dir, "stream", "daily_accidents")
+    root = job_dir(spark, data_dir, "stream", "daily_accidents", STATE_LAYOUT)
     daily.run_daily_counts(_feed(spark, data_dir, CRASH_RECORDS), f"{root}/daily",
                            f"{root}/checkpoint")
     return daily.current_daily_counts(spark, f"{root}/daily")

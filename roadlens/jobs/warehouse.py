@@ -18,30 +18,37 @@ def _root(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, data_dir, "warehouse")
 
 
-def _load(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return warehouse.write_lake(_root(spark, data_dir), common.accidents(spark, data_dir),
-                                common.weather(spark, data_dir), common.density(spark, data_dir))
+def _load(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, str]]:
+    load_id = new_build_id()
+    paths = warehouse.write_lake(_root(spark, data_dir), load_id, common.accidents(spark, data_dir),
+                                 common.weather(spark, data_dir), common.density(spark, data_dir))
+    return load_id, paths
+
+
+def _lake_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a new full load of one lake table (the newest load is the current one)."""
+    return warehouse.lake_paths(_root(spark, data_dir), new_build_id())[name]
 
 
 def ingest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load enriched accident rows into the accident lake table (replacing the previous load)."""
-    root = _root(spark, data_dir)
-    warehouse.write_parquet(common.accidents(spark, data_dir), f"{root}/lake/accidents")
-    return spark.read.parquet(f"{root}/lake/accidents")
+    """Load enriched accident rows as a new full load of the accident lake table."""
+    path = _lake_table(spark, data_dir, "accidents")
+    warehouse.write_parquet(common.accidents(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load hourly weather rows into the weather lake table, partitioned by year."""
-    root = _root(spark, data_dir)
-    warehouse.write_parquet(common.weather(spark, data_dir), f"{root}/lake/weather", ("year",))
-    return warehouse.read_parquet(spark, f"{root}/lake/weather", ingest.WEATHER_LAKE_COLUMNS)
+    """Load hourly weather rows as a new full load of the weather lake table, by year."""
+    path = _lake_table(spark, data_dir, "weather")
+    warehouse.write_parquet(common.weather(spark, data_dir), path, ("year",))
+    return warehouse.read_parquet(spark, path, ingest.WEATHER_LAKE_COLUMNS)
 
 
 def ingest_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the road segment volume rows into the density lake table."""
-    root = _root(spark, data_dir)
-    warehouse.write_parquet(common.density(spark, data_dir), f"{root}/lake/density")
-    return warehouse.read_parquet(spark, f"{root}/lake/density", ingest.DENSITY_LAKE_COLUMNS)
+    """Load the road segment volume rows as a new full load of the density lake table."""
+    path = _lake_table(spark, data_dir, "density")
+    warehouse.write_parquet(common.density(spark, data_dir), path)
+    return warehouse.read_parquet(spark, path, ingest.DENSITY_LAKE_COLUMNS)
 
 
 def lake_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +65,9 @@ def lake_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, data_dir: str) -> tuple[str, str, dict[str, str]]:
     root = _root(spark, data_dir)
-    _load(spark, data_dir)
+    load_id, _ = _load(spark, data_dir)
     build_id = new_build_id()
-    paths = warehouse.build_warehouse(spark, root, build_id)
+    paths = warehouse.build_warehouse(spark, root, load_id, build_id)
     warehouse.mark_complete(spark, root, build_id)
     return root, build_id, paths
 
@@ -102,9 +109,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three feeds, build the star, publish the masked copy, rebuild the report
     summary and answer every stored selection from it."""
     root = _root(spark, data_dir)
-    lake = _load(spark, data_dir)
+    load_id, lake = _load(spark, data_dir)
     build_id = new_build_id()
-    paths = warehouse.build_warehouse(spark, root, build_id)
+    paths = warehouse.build_warehouse(spark, root, load_id, build_id)
     published = _publish(spark, root, build_id, paths)
     build_root = f"{root}/warehouse/builds/{build_id}"
     summary_path = warehouse.write_report_summary(spark, paths, f"{build_root}/report_summary")

@@ -2,8 +2,8 @@
 
 Layout under a root folder (any shared file system or object store path):
 
-* ``lake/accidents``, ``lake/weather`` (partitioned by year) and ``lake/density``: the three
-  ingest outputs, replaced by each full load.
+* ``lake/<load_id>/accidents``, ``.../weather`` (partitioned by year) and ``.../density``: the
+  three ingest outputs of one full load; a new load never touches an earlier one.
 * ``warehouse/builds/<build_id>/<table>``: the seven star models of one build, plus the
   ``report_summary`` computed from them. A build never overwrites another, so readers keep
   seeing the previous build while a new one is written.
@@ -30,7 +30,8 @@ PUBLISHED_SOURCE = {name: name for name in PUBLISHED_TABLES} | {"location_dim":
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to a new folder ``path``; an existing folder is never replaced."""
+    writer = df.write.mode("errorifexists")
     cols = tuple(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -54,30 +55,35 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
-def write_lake(root: str, accidents: DataFrame, weather: DataFrame, density: DataFrame) -> dict[str, str]:
-    """Replace the three lake tables; returns their paths by lake name."""
-    paths = {"accidents": f"{root}/lake/accidents", "weather": f"{root}/lake/weather",
-             "density": f"{root}/lake/density"}
+def lake_paths(root: str, load_id: str) -> dict[str, str]:
+    return {name: f"{root}/lake/{load_id}/{name}" for name in ("accidents", "weather", "density")}
+
+
+def write_lake(root: str, load_id: str, accidents: DataFrame, weather: DataFrame,
+               density: DataFrame) -> dict[str, str]:
+    """Write the three lake tables of one full load; returns their paths by lake name."""
+    paths = lake_paths(root, load_id)
     write_parquet(accidents, paths["accidents"])
     write_parquet(weather, paths["weather"], ("year",))
     write_parquet(density, paths["density"])
     return paths
 
 
-def read_lake(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_lake(spark: SparkSession, root: str, load_id: str) -> dict[str, DataFrame]:
     from roadlens.plans.ingest import DENSITY_LAKE_COLUMNS, WEATHER_LAKE_COLUMNS
 
+    paths = lake_paths(root, load_id)
     return {
-        "accidents": spark.read.parquet(f"{root}/lake/accidents"),
-        "weather": read_parquet(spark, f"{root}/lake/weather", WEATHER_LAKE_COLUMNS),
-        "density": read_parquet(spark, f"{root}/lake/density", DENSITY_LAKE_COLUMNS),
+        "accidents": spark.read.parquet(paths["accidents"]),
+        "weather": read_parquet(spark, paths["weather"], WEATHER_LAKE_COLUMNS),
+        "density": read_parquet(spark, paths["density"], DENSITY_LAKE_COLUMNS),
     }
 
 
-def build_warehouse(spark: SparkSession, root: str, build_id: str) -> dict[str, str]:
-    """Build the seven models from the lake under a fresh build folder and mark the build
-    complete only after every table is written. Returns the table paths."""
-    lake = read_lake(spark, root)
+def build_warehouse(spark: SparkSession, root: str, load_id: str, build_id: str) -> dict[str, str]:
+    """Build the seven models from one lake load under a fresh build folder. Returns the table
+    paths; the caller marks the build complete once everything it needs is written."""
+    lake = read_lake(spark, root, load_id)
     models = star.build_star(lake["accidents"], lake["weather"], lake["density"])
     build_root = f"{root}/warehouse/builds/{build_id}"
     paths = {}

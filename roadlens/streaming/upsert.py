@@ -1,11 +1,14 @@
-"""Keyed upserts from a delivery stream into a partitioned Parquet table.
-
-Each micro-batch is reduced to its latest row per key, then merged with the stored rows of the
-partitions it touches: a row with a later version column replaces the stored one, an equal or
-earlier one changes nothing (stored rows win ties). The merged partitions are checkpointed
-(cutting their lineage from the table) and written back with dynamic partition overwrite, so a
-batch rewrites only the partitions it touches. The merge is idempotent, so a batch replayed
-after a failure leaves the table as one application would.
+"""Keyed upserts from a delivery stream into a versioned, partitioned Parquet table.
+
+Each micro-batch is reduced to its latest row per key, then merged with the current rows of
+the partitions it touches: a row with a later version column replaces the stored one, an equal
+or earlier one changes nothing (stored rows win ties). The merged partitions are written as a
+new version, ``data/version=<batch>/<partition>=<value>``, and a small manifest records which
+partitions that version holds. The current table is, for each partition value, its newest
+version, so a batch costs only the partitions it touches and no earlier file is ever removed.
+
+The merge is idempotent: a batch replayed after a failure rewrites its own version folder
+from the same predecessor, and a repeated manifest row changes nothing.
 """
 
 from __future__ import annotations
@@ -30,34 +33,56 @@ def latest_preferring_stored(rows: DataFrame, keys: Sequence[str], order_col: st
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]))
 
 
-def merge_into(batch: DataFrame, table: str, keys: Sequence[str], order_col: str,
+def _current_versions(spark: SparkSession, table: str, partition_col: str) -> list | None:
+    """(partition value, newest version) pairs of the table: one row per partition value,
+    read from the small manifest."""
+    try:
+        manifest = spark.read.parquet(f"{table}/manifest")
+    except AnalysisException:
+        return None
+    return manifest.groupBy("value").agg(F.max("version").alias("version")).collect()
+
+
+def read_current(spark: SparkSession, table: str, partition_col: str,
+                 columns: Sequence[str] | None = None) -> DataFrame | None:
+    """The current rows: for each partition value, the rows of its newest version."""
+    versions = _current_versions(spark, table, partition_col)
+    if not versions:
+        return None
+    paths = [f"{table}/data/version={r['version']}/{partition_col}={r['value']}" for r in versions]
+    df = spark.read.option("basePath", f"{table}/data").parquet(*paths).drop("version")
+    return df.select(*columns) if columns else df
+
+
+def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str], order_col: str,
                partition_col: str) -> None:
-    """Merge ``batch`` into the Parquet table at ``table`` (partitioned by ``partition_col``)."""
+    """Merge ``batch`` into the versioned table at ``table``."""
     spark: SparkSession = batch.sparkSession
     ensure_shared_dir(spark)
     columns = batch.columns
     incoming = batch.withColumn("_stored", F.lit(0))
-    try:
-        stored = spark.read.parquet(table).select(*columns)
-    except AnalysisException:
-        stored = None
+    stored = read_current(spark, table, partition_col, columns)
     if stored is None:
-        merged = latest_preferring_stored(incoming, keys, order_col)
+        rows = incoming
     else:
         touched = batch.select(partition_col).distinct()
         old = stored.join(touched, partition_col, "left_semi").withColumn("_stored", F.lit(1))
-        merged = latest_preferring_stored(old.unionByName(incoming), keys, order_col)
-    merged = merged.select(*columns).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
+        rows = old.unionByName(incoming)
+    merged = latest_preferring_stored(rows, keys, order_col).select(*columns).checkpoint()
+    folder = f"{table}/data/version={batch_id}"
+    # A replay of this batch rewrites only the folder this batch itself writes.
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(folder)
+    (merged.select(F.col(partition_col).cast("string").alias("value")).distinct()
+     .withColumn("version", F.lit(batch_id).cast("long"))
+     .write.mode("append").parquet(f"{table}/manifest"))
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str],
                   order_col: str, partition_col: str) -> None:
     """Run ``stream`` to the end of what is available, merging every micro-batch."""
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            merge_into(batch, table, keys, order_col, partition_col)
+            merge_into(batch, batch_id, table, keys, order_col, partition_col)
 
     (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

@@ -24,8 +24,12 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("roadlens-tests", cpus=4, shuffle_partitions=4)
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Each test session writes its outputs to a folder of its own.
+    session = local_session("roadlens-tests", cpus=4, shuffle_partitions=4,
+                            extra={"spark.roadlens.output.dir": f"{scratch}/out"})
+    session.conf.set("spark.roadlens.output.dir", f"{scratch}/out")
+    ensure_checkpoint_dir(session, f"{scratch}/checkpoints")
     yield session
     session.stop()
 

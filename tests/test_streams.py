@@ -89,7 +89,7 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir):
     con = duck_for(odd_dir)
     lake = spark.read.parquet(f"{out}/lake").select(*ingest.WEATHER_LAKE_COLUMNS)
     assert_same_rows(lake, con.execute(sql.INCREMENTAL_INGEST_WEATHER_SQL).df())
-    merged = spark.read.parquet(f"{out}/upsert").select(*jobs.UPSERT_WEATHER_COLUMNS)
+    merged = upsert.read_current(spark, f"{out}/upsert", "year", jobs.UPSERT_WEATHER_COLUMNS)
     assert_current_rows(merged, con)
 
 
