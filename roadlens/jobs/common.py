@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.plans import ingest, star
 from roadlens.session import job_dir, new_build_id
 from roadlens.sources.tables import (CRASH_RECORDS, REPORT_SELECTIONS, TRAFFIC_COUNTS,
-                                     WEATHER_HOURS, WEATHER_STATIONS, read_table)
+                                     WEATHER_HOURS, WEATHER_STATIONS, read_table, spread)
 
 
 def crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CRASH_RECORDS)
+    return spread(read_table(spark, data_dir, CRASH_RECORDS))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer scan partitions than the cluster has cores (a
+    single large row group cannot be split) over all cores before CPU-heavy work. Inputs
+    that already scan in parallel are returned unchanged, so large tables are never
+    reshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _same_type(actual: T.DataType, wanted: T.DataType) -> bool:
     if isinstance(wanted, T.TimestampNTZType):
         return isinstance(actual, (T.TimestampNTZType, T.TimestampType))

@@ -96,13 +96,24 @@ def test_plans_have_no_cross_joins_or_python_rows(spark, small_dir):
 
 
 def test_accident_ingest_needs_no_shuffle(spark, small_dir):
-    from roadlens.jobs import common
+    from roadlens.plans.ingest import ingest_accidents
+    from roadlens.sources.tables import read_table
 
-    plan = _plan(common.accidents(spark, small_dir))
+    plan = _plan(ingest_accidents(read_table(spark, small_dir, "crash_records"),
+                                  read_table(spark, small_dir, "weather_stations")))
     assert "Exchange" not in plan and "Python" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
+def test_spread_only_under_partitioned_inputs(spark, small_dir):
+    from roadlens.sources.tables import read_table, spread
+
+    small = read_table(spark, small_dir, "crash_records")
+    assert spread(small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     from roadlens.jobs import reports
 
