@@ -242,13 +242,15 @@ def _round_sql(n: str, m: str, digits: int) -> str:
             f"/ (2 * CAST({m} AS DOUBLE))) AS DOUBLE) / {scale}.0 END")
 
 
-def _star_sql(body: str) -> str:
+def _star_sql(body: str, road_sql: str | None = None, weather_sql: str | None = None) -> str:
     from roadlens.plans.star import (ACCIDENT_FACT_SQL, MASKED_LOCATION_DIM_SQL, ROAD_DIM_SQL,
                                      TIME_DIM_SQL, WEATHER_DIM_SQL)
 
+    road_sql = road_sql or ROAD_DIM_SQL
+    weather_sql = weather_sql or WEATHER_DIM_SQL
     return (f"WITH accident_fact AS ({ACCIDENT_FACT_SQL}), time_dim AS ({TIME_DIM_SQL}),\n"
-            f"masked_location_dim AS ({MASKED_LOCATION_DIM_SQL}), road_dim AS ({ROAD_DIM_SQL}),\n"
-            f"weather_dim AS ({WEATHER_DIM_SQL})\n{body}")
+            f"masked_location_dim AS ({MASKED_LOCATION_DIM_SQL}), road_dim AS ({road_sql}),\n"
+            f"weather_dim AS ({weather_sql})\n{body}")
 
 
 _DEFAULT_FILTERS_SQL = """t.year IS NOT NULL AND t.season IN ('Winter', 'Spring', 'Summer', 'Fall')
@@ -296,6 +298,20 @@ DEATHS_BY_DENSITY_SQL = _star_sql(_DEATHS_BY_DENSITY_BODY.format(
 SEVERITY_BY_WEATHER_SQL = _star_sql(_SEVERITY_BY_WEATHER_BODY.format(
     deaths=_round_sql("n", "m", 4), severity=_round_sql("s", "c", 2), filters=_DEFAULT_FILTERS_SQL))
 
+def _variant_sql():
+    from roadlens.plans.star import ROAD_DIM_BEST_MATCH_SQL, WEATHER_DIM_LOCAL_TIME_SQL
+
+    return ROAD_DIM_BEST_MATCH_SQL, WEATHER_DIM_LOCAL_TIME_SQL
+
+
+# The same reports with one survey per accident, and with accident times read as local time.
+DEATHS_BY_DENSITY_BEST_MATCH_SQL = _star_sql(_DEATHS_BY_DENSITY_BODY.format(
+    deaths=_round_sql("n", "m", 4), filters=_DEFAULT_FILTERS_SQL), road_sql=_variant_sql()[0])
+
+SEVERITY_BY_WEATHER_LOCAL_TIME_SQL = _star_sql(_SEVERITY_BY_WEATHER_BODY.format(
+    deaths=_round_sql("n", "m", 4), severity=_round_sql("s", "c", 2), filters=_DEFAULT_FILTERS_SQL),
+    weather_sql=_variant_sql()[1])
+
 YEAR_OPTIONS_SQL = _star_sql("SELECT DISTINCT year FROM time_dim ORDER BY year NULLS LAST")
 
 COUNTY_OPTIONS_SQL = _star_sql(

@@ -22,6 +22,8 @@ CASES = [
     (star_tables.weather_dim_local_time, star.WEATHER_DIM_LOCAL_TIME_SQL, False),
     (report_jobs.deaths_by_density, reports.DEATHS_BY_DENSITY_SQL, True),
     (report_jobs.severity_by_weather, reports.SEVERITY_BY_WEATHER_SQL, False),
+    (report_jobs.deaths_by_density_best_match, reports.DEATHS_BY_DENSITY_BEST_MATCH_SQL, True),
+    (report_jobs.severity_by_weather_local_time, reports.SEVERITY_BY_WEATHER_LOCAL_TIME_SQL, False),
     (report_jobs.year_options, reports.YEAR_OPTIONS_SQL, True),
     (report_jobs.county_options, reports.COUNTY_OPTIONS_SQL, True),
     (report_jobs.deaths_by_density_per_selection, reports.DEATHS_BY_DENSITY_PER_SELECTION_SQL, False),
