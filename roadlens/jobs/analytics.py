@@ -8,9 +8,14 @@ from roadlens.jobs import common
 from roadlens.plans import analytics, ingest, quality, segments, weather
 
 
-def current_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current, located, enriched version per case."""
-    return analytics.upsert_accidents(common.accidents(spark, data_dir))
+def current_accidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One current, located, enriched version per case, with only ``columns`` (all when none
+    are named). Deliveries of a case that share its latest load time are copies, so reducing
+    the projected rows picks the same version while carrying far less through the shuffle."""
+    acc = common.accidents(spark, data_dir)
+    if columns:
+        acc = acc.select("case_id", "loaded_at", *[c for c in columns if c not in ("case_id", "loaded_at")])
+    return analytics.upsert_accidents(acc)
 
 
 def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +57,32 @@ def nearest_station_metric_disagreement(spark: SparkSession, data_dir: str) -> D
 
 def monthly_accident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, fatal accidents, deaths and injuries per month."""
-    return analytics.monthly_accident_trend(current_accidents(spark, data_dir))
+    return analytics.monthly_accident_trend(
+        current_accidents(spark, data_dir, "year", "month", "num_dead", "num_injured"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and deaths by weekday and hour of day, with each cell's share."""
-    return analytics.weekday_hour_profile(current_accidents(spark, data_dir))
+    return analytics.weekday_hour_profile(
+        current_accidents(spark, data_dir, "time", "weekday", "hour", "num_dead"))
 
 
 def county_year_severity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties ranked within each year by deaths per 100 accidents."""
-    return analytics.county_year_severity_rank(current_accidents(spark, data_dir))
+    return analytics.county_year_severity_rank(
+        current_accidents(spark, data_dir, "year", "county", "num_dead"))
 
 
 def rolling_county_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day rolling accident and death counts per county."""
-    return analytics.rolling_county_deaths(current_accidents(spark, data_dir))
+    return analytics.rolling_county_deaths(
+        current_accidents(spark, data_dir, "time", "county", "num_dead"))
 
 
 def speed_limit_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity by posted speed limit and urban or rural setting."""
-    return analytics.speed_limit_severity(current_accidents(spark, data_dir))
+    return analytics.speed_limit_severity(
+        current_accidents(spark, data_dir, "speed_limit", "is_settlement", "num_dead", "num_injured"))
 
 
 def commune_county_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +143,8 @@ def segment_chain_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_segment_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per million vehicle-kilometres of each surveyed segment."""
-    return segments.road_segment_accident_rates(current_accidents(spark, data_dir),
+    return segments.road_segment_accident_rates(
+        current_accidents(spark, data_dir, "road_number", "road_kilometer", "year"),
                                                 common.density(spark, data_dir))
 
 
@@ -175,7 +186,10 @@ def approx_wind_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One analysis-ready row per current accident."""
-    return weather.accident_feature_table(current_accidents(spark, data_dir),
+    wanted = ("time", "year", "month", "day", "hour", "weekday", "season", "county", "is_settlement",
+              "speed_limit", "road_number", "road_kilometer", "nearest_station", "num_dead",
+              "num_injured")
+    return weather.accident_feature_table(current_accidents(spark, data_dir, *wanted),
                                           common.density(spark, data_dir),
                                           current_weather(spark, data_dir))
 
@@ -199,7 +213,8 @@ def weather_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of current accidents by participant type."""
-    return analytics.participant_severity(current_accidents(spark, data_dir))
+    return analytics.participant_severity(
+        current_accidents(spark, data_dir, "num_dead", "num_injured", *analytics.PARTICIPANT_FLAGS))
 
 
 def station_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
