@@ -7,6 +7,7 @@ a feed whose layout drifted fails loudly instead of producing silent NULLs.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,10 +78,13 @@ def spread(df: DataFrame) -> DataFrame:
     single large row group cannot be split) over all cores before CPU-heavy work. Inputs
     that already scan in parallel are returned unchanged, so large tables are never
     reshuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, AttributeError):
+        # Sessions without a JVM context (Spark Connect) leave partitioning to Spark.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def _same_type(actual: T.DataType, wanted: T.DataType) -> bool:
