@@ -91,8 +91,7 @@ def weekday_hour_profile(current: DataFrame) -> DataFrame:
     counts = (current.where(F.col("time").isNotNull())
               .groupBy("weekday", "hour")
               .agg(F.count(F.lit(1)).alias("accidents"), F.sum("num_dead").cast("long").alias("deaths")))
-    # At most 7 × 24 aggregated rows: a global window over them is cheap.
-    total = F.sum("accidents").over(Window.partitionBy())
+    total = counts.select(F.sum("accidents")).scalar()
     return counts.withColumn("share", F.col("accidents") / total)
 
 
@@ -181,8 +180,7 @@ def road_match_fanout(accidents: DataFrame, density: DataFrame,
     joined = per_pair.join(matched, ["road_number", "road_kilometer"], "left")
     counts = (joined.groupBy(F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"))
               .agg(F.sum("n").cast("long").alias("accidents")))
-    # One row per distinct match count: a global window over them is cheap.
-    return counts.withColumn("share", F.col("accidents") / F.sum("accidents").over(Window.partitionBy()))
+    return counts.withColumn("share", F.col("accidents") / counts.select(F.sum("accidents")).scalar())
 
 
 SELECTION_MESSAGES = (
