@@ -221,3 +221,16 @@ def station_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far located accidents lie from the weather station they are assigned to."""
     return analytics.station_distance_profile(common.crashes(spark, data_dir),
                                               common.stations(spark, data_dir))
+
+
+def recorded_vs_measured_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Police-recorded weather against the class measured at the nearest station."""
+    return analytics.recorded_vs_measured_weather(
+        current_accidents(spark, data_dir, "nearest_station", "year", "month", "day", "hour", "weather"),
+        current_weather(spark, data_dir))
+
+
+def yearly_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents, deaths and injuries per year and general accident type."""
+    return analytics.yearly_type_trend(
+        current_accidents(spark, data_dir, "year", "type_accident_general", "num_dead", "num_injured"))

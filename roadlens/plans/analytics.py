@@ -270,3 +270,32 @@ def station_distance_profile(crashes: DataFrame, stations: DataFrame,
             .agg(F.count(F.lit(1)).alias("accidents"), F.avg("km").alias("mean_km"),
                  F.max("km").alias("max_km"),
                  F.avg((F.col("km") > far_km).cast("double")).alias("share_far")))
+
+
+def recorded_vs_measured_weather(current: DataFrame, current_weather: DataFrame) -> DataFrame:
+    """Cross-tab of the weather the register recorded at the scene against the class measured
+    at the nearest station in that hour, over current accidents with a measured class or a
+    recorded label: accidents per pair and their share of the recorded label's accidents."""
+    from roadlens.functions.labels import weather_class
+
+    w = current_weather.select(
+        F.col("station").alias("nearest_station"), "year", "month", "day", "hour",
+        weather_class(F.col("hourly_precipitation_total"), F.col("hourly_maximum_wind_speed"))
+        .alias("measured"))
+    pairs = (current.select("nearest_station", "year", "month", "day", "hour",
+                            F.col("weather").alias("recorded"))
+             .join(w, ["nearest_station", "year", "month", "day", "hour"], "inner")
+             .groupBy("recorded", "measured").agg(F.count(F.lit(1)).alias("accidents")))
+    totals = pairs.groupBy(F.col("recorded").alias("_r")).agg(F.sum("accidents").alias("_t"))
+    return (pairs.join(totals, pairs["recorded"].eqNullSafe(totals["_r"]))
+            .select("recorded", "measured", "accidents",
+                    (F.col("accidents") / F.col("_t")).alias("share_of_recorded")))
+
+
+def yearly_type_trend(current: DataFrame) -> DataFrame:
+    """Accidents, deaths and injuries per year and general accident type."""
+    return (current.where(F.col("year").isNotNull())
+            .groupBy("year", "type_accident_general")
+            .agg(F.count(F.lit(1)).alias("accidents"),
+                 F.coalesce(F.sum("num_dead"), F.lit(0)).cast("long").alias("deaths"),
+                 F.coalesce(F.sum("num_injured"), F.lit(0)).cast("long").alias("injured")))

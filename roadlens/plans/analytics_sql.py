@@ -342,3 +342,17 @@ STATION_DISTANCE_PROFILE_SQL = lake_sql("""
 SELECT station, count(*) AS accidents, avg(km) AS mean_km, max(km) AS max_km,
        avg(CASE WHEN km > 25.0 THEN 1.0 ELSE 0.0 END) AS share_far
 FROM deg GROUP BY station""", _PAIRS_CTE)
+
+RECORDED_VS_MEASURED_WEATHER_SQL = lake_sql(f"""
+SELECT recorded, measured, count(*) AS accidents,
+       count(*) / sum(count(*)) OVER (PARTITION BY recorded) AS share_of_recorded
+FROM (SELECT c.weather AS recorded,
+             {WEATHER_CLASS.format(p='w.hourly_precipitation_total', w='w.hourly_maximum_wind_speed')} AS measured
+      FROM current c JOIN current_weather w ON w.station = c.nearest_station AND w.year = c.year
+           AND w.month = c.month AND w.day = c.day AND w.hour = c.hour)
+GROUP BY recorded, measured""", CURRENT_ACCIDENTS_CTE + CURRENT_WEATHER_CTE)
+
+YEARLY_TYPE_TREND_SQL = lake_sql("""
+SELECT year, type_accident_general, count(*) AS accidents, coalesce(sum(num_dead), 0) AS deaths,
+       coalesce(sum(num_injured), 0) AS injured
+FROM current WHERE year IS NOT NULL GROUP BY year, type_accident_general""", CURRENT_ACCIDENTS_CTE)

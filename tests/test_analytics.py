@@ -41,6 +41,8 @@ CASES = [
     (jobs.weather_range_violations, sql.WEATHER_RANGE_VIOLATIONS_SQL),
     (jobs.participant_severity, sql.PARTICIPANT_SEVERITY_SQL),
     (jobs.station_distance_profile, sql.STATION_DISTANCE_PROFILE_SQL),
+    (jobs.recorded_vs_measured_weather, sql.RECORDED_VS_MEASURED_WEATHER_SQL),
+    (jobs.yearly_type_trend, sql.YEARLY_TYPE_TREND_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
