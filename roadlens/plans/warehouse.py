@@ -16,6 +16,7 @@ Layout under a root folder (any shared file system or object store path):
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     writer.parquet(path)
 
 
+def write_all(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> None:
+    """Write independent tables (path -> (DataFrame, partition columns)) as concurrent Spark
+    jobs, so small tables fill the cluster together; any failure is raised after all finish."""
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        futures = [pool.submit(write_parquet, df, path, cols) for path, (df, cols) in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def read_parquet(spark: SparkSession, path: str, columns: Iterable[str] | None = None) -> DataFrame:
     """Read a written table, restoring the column order (partition columns come back last)."""
     df = spark.read.parquet(path)
@@ -63,9 +75,8 @@ def write_lake(root: str, load_id: str, accidents: DataFrame, weather: DataFrame
                density: DataFrame) -> dict[str, str]:
     """Write the three lake tables of one full load; returns their paths by lake name."""
     paths = lake_paths(root, load_id)
-    write_parquet(accidents, paths["accidents"])
-    write_parquet(weather, paths["weather"], ("year",))
-    write_parquet(density, paths["density"])
+    write_all({paths["accidents"]: (accidents, ()), paths["weather"]: (weather, ("year",)),
+               paths["density"]: (density, ())})
     return paths
 
 
@@ -86,10 +97,8 @@ def build_warehouse(spark: SparkSession, root: str, load_id: str, build_id: str)
     lake = read_lake(spark, root, load_id)
     models = star.build_star(lake["accidents"], lake["weather"], lake["density"])
     build_root = f"{root}/warehouse/builds/{build_id}"
-    paths = {}
-    for name in star.STAR_TABLES:
-        paths[name] = f"{build_root}/{name}"
-        write_parquet(models[name], paths[name])
+    paths = {name: f"{build_root}/{name}" for name in star.STAR_TABLES}
+    write_all({paths[name]: (models[name], ()) for name in star.STAR_TABLES})
     return paths
 
 
@@ -111,10 +120,9 @@ def read_star(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame
 def publish_masked(spark: SparkSession, star_paths: dict[str, str], publish_root: str) -> dict[str, str]:
     """Write the six published tables; ``location_dim`` gets the redacted rows. Raw addresses
     and coordinates are never read into this copy."""
-    paths = {}
-    for name in PUBLISHED_TABLES:
-        paths[name] = f"{publish_root}/{name}"
-        write_parquet(spark.read.parquet(star_paths[PUBLISHED_SOURCE[name]]), paths[name])
+    paths = {name: f"{publish_root}/{name}" for name in PUBLISHED_TABLES}
+    write_all({paths[name]: (spark.read.parquet(star_paths[PUBLISHED_SOURCE[name]]), ())
+               for name in PUBLISHED_TABLES})
     return paths
 
 
