@@ -56,3 +56,21 @@ def test_catalog_snapshot_counts_and_marks_removed_tables(spark, small_dir):
     assert (fact.row_count, fact.null_count) == raw
     assert rows[("star/road_dim", "highway_number")].data_type == "bigint"
     assert rows[("lake/weather", "hour")].data_type == "int"
+
+
+def test_density_load_fails_without_a_required_column(spark, small_dir):
+    from roadlens.plans import ingest
+    from roadlens.sources.tables import read_table
+
+    counts = read_table(spark, small_dir, "traffic_counts").drop("survey_year")
+    with pytest.raises(ValueError, match="survey_year"):
+        ingest.ingest_density(counts)
+
+
+def test_weather_load_checks_column_types(spark, small_dir):
+    from roadlens.plans import ingest
+    from roadlens.sources.tables import read_table
+
+    hours = read_table(spark, small_dir, "weather_hours").withColumn("hour", F.col("hour").cast("string"))
+    with pytest.raises(ValueError, match="hour"):
+        ingest.ingest_weather(hours)
