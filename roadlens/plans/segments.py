@@ -1,8 +1,8 @@
 """Traffic-survey segment analytics: coverage, volumes, changes, overlaps and accident rates.
 
 Segment work is grouped by (road, survey year). Pairwise checks never compare all segments of
-a road: overlaps are found by a binned equi-join, and continuous stretches by one ordered pass
-(a running maximum of segment ends) per road and year.
+a road: overlaps are found by a binned equi-join, and continuous stretches by a two-level scan
+over fixed-width chunks of the road (running maximum of ends, running count of openings).
 """
 
 from __future__ import annotations
@@ -70,20 +70,41 @@ def density_overlap_check(density: DataFrame, bin_m: int = DEFAULT_BIN_M) -> Dat
                         .alias("overlap_m"))
 
 
-def segment_chain_components(density: DataFrame) -> DataFrame:
+def segment_chain_components(density: DataFrame, chunk_m: int = DEFAULT_BIN_M) -> DataFrame:
     """Continuous surveyed stretches per road and year: segments whose closed ranges touch or
-    overlap are merged. Ranges are first reduced to distinct (start, end) per road and year,
-    then one ordered pass starts a new stretch wherever a start lies beyond every earlier end."""
-    ranges = clean_segments(density).select("road_number", "survey_year", "start", "end").distinct()
+    overlap are merged; each stretch reports its least start, greatest end and the number of
+    distinct (start, end) ranges in it.
+
+    Ordered by start, a range opens a new stretch when it starts beyond every earlier end, and
+    its stretch number is the running count of such openings. Both running values are computed
+    as a two-level scan so that no task sorts a whole road and year: ranges are grouped in
+    fixed-width chunks of the road by their start; within a chunk a window supplies the running
+    value, and a window over the per-chunk aggregates (one row per chunk) supplies what all
+    earlier chunks contribute."""
     key = ["road_number", "survey_year"]
-    order = Window.partitionBy(*key).orderBy("start", "end")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = ranges.withColumn("_reach", F.max("end").over(before))
-    marked = marked.withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("start") > F.col("_reach")), 1).otherwise(0))
-    marked = marked.withColumn("_stretch", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (marked.groupBy(*key, "_stretch")
+    ranges = (clean_segments(density).select(*key, "start", "end").distinct()
+              .withColumn("_chunk", F.floor(F.col("start") / F.lit(chunk_m))))
+    within = Window.partitionBy(*key, "_chunk").orderBy("start", "end")
+    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
+    by_chunk = Window.partitionBy(*key).orderBy("_chunk")
+    earlier_chunks = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+
+    chunk_reach = (ranges.groupBy(*key, "_chunk").agg(F.max("end").alias("_chunk_end"))
+                   .withColumn("_reach_before", F.max("_chunk_end").over(earlier_chunks))
+                   .drop("_chunk_end"))
+    reach = F.greatest(F.max("end").over(earlier_rows), F.col("_reach_before"))
+    marked = (ranges.join(chunk_reach, [*key, "_chunk"])
+              .withColumn("_reach", reach)
+              .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("start") > F.col("_reach")), 1)
+                          .otherwise(0)))
+    chunk_opens = (marked.groupBy(*key, "_chunk").agg(F.sum("_new").alias("_opens"))
+                   .withColumn("_opened_before",
+                               F.coalesce(F.sum("_opens").over(earlier_chunks), F.lit(0)))
+                   .drop("_opens"))
+    numbered = (marked.join(chunk_opens, [*key, "_chunk"])
+                .withColumn("_stretch", F.col("_opened_before") + F.sum("_new").over(
+                    within.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy(*key, "_stretch")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  F.count(F.lit(1)).alias("segments"))
             .drop("_stretch"))

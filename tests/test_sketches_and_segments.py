@@ -99,3 +99,22 @@ def test_segment_stretches_on_tables(spark, odd_dir):
         'WHERE start <= "end"').fetchall()
     assert got == _brute_force_stretches(raw)
     assert not any(math.isnan(x) for r in got for x in r if isinstance(x, float))
+
+
+def test_segment_stretches_across_many_chunks(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for road in (1, 2):
+        for year in (2020, 2021):
+            for _ in range(150):
+                start = rng.randint(0, 20000)
+                rows.append((road, start, start + rng.choice([0, 5, 50, 400, 2500]), 1, year))
+    rows += [(3, 0, 10, 1, 2020), (3, 10, 20, 1, 2020), (3, 21, 30, 1, 2020), (3, 5, 60, 1, 2020)]
+    df = spark.createDataFrame(rows, "road_number long, start long, end long, "
+                                     "AADT_vehicles_per_day int, survey_year int")
+    want = _brute_force_stretches([(road, year, start, end) for road, start, end, _, year in rows])
+    for chunk in (7, 300, 5000, 100000):
+        got = sorted(tuple(r) for r in segments.segment_chain_components(df, chunk_m=chunk).collect())
+        assert got == want, chunk
