@@ -19,7 +19,7 @@ STATION_HOUR = ["station", "year", "month", "day", "hour"]
 # Version of the stored stream state. A change to a stateful operator or to the layout of its
 # output gets a new number, and with it new folders: a checkpoint is only ever resumed by the
 # operator that wrote it.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Streaming daily accident counts that late records and revisions correct.
 
 Per-case state lives in the stream's state store: a streaming aggregation keyed by case keeps
-the case's latest version (greatest load time). Each micro-batch therefore sees, in complete
-output mode, the current version of every case, and the daily table is recomputed from those
-versions: a late record counts on its own day, and a revision replaces its earlier version
-instead of adding to it. All of it runs in the JVM; no per-case Python.
-
-The daily table (days × counties, small) is written as a complete new version under
-``batch_id=<n>`` by each batch. A replayed batch rewrites the same version from the same
-state, so the sink is idempotent; readers take the greatest version.
+the case's latest version (greatest load time) and, in update mode, emits only the cases a
+micro-batch touched. For those cases the batch looks up their previous version in a case
+table (versioned partitions by case bucket, see ``roadlens.streaming.upsert``), retracts the
+old version's contribution to its day and county and adds the new one. A late record
+therefore counts on its own day, and a revision replaces its earlier version instead of
+adding to it. Work per batch grows with the cases it touches, not with all cases seen.
+
+Both tables are written as versions named by the batch id, each computed from the versions
+below it, so a replayed batch rewrites exactly what it wrote before; readers take the newest.
 """
 
 from __future__ import annotations
@@ -18,12 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import parse_register_time
+from roadlens.session import ensure_shared_dir
+from roadlens.streaming.upsert import read_current, write_version
 
 DAILY_COLUMNS = ("accident_date", "county", "accidents", "deaths", "injured")
 DAILY_SCHEMA = "accident_date date, county string, accidents long, deaths long, injured long"
+CASE_COLUMNS = ("case_id", "bucket", "loaded_at", "accident_date", "county", "num_dead",
+                "num_injured")
 
+# Partitions of the case table; a batch rewrites only the buckets of the cases it touches.
+CASE_BUCKETS = 64
 
-def latest_case_versions(crashes: DataFrame) -> DataFrame:
+
+def latest_case_versions(crashes: DataFrame, buckets: int = CASE_BUCKETS) -> DataFrame:
     """Per case, its latest delivered version: accident date (NULL when the time does not
     parse), county and counts. Works on a stream (state kept per case) or a batch."""
     ts = parse_register_time(F.col("time"))
@@ -33,28 +41,64 @@ def latest_case_versions(crashes: DataFrame) -> DataFrame:
         F.col("county").alias("county"),
         F.col("num_dead").alias("num_dead"),
         F.col("num_injured").alias("num_injured"))
-    return crashes.groupBy("case_id").agg(F.max(version).alias("v"))
+    bucket = F.pmod(F.xxhash64("case_id"), F.lit(buckets)).cast("int")
+    return (crashes.groupBy("case_id", bucket.alias("bucket")).agg(F.max(version).alias("v"))
+            .select("case_id", "bucket", "v.*"))
 
 
-def daily_counts(latest: DataFrame) -> DataFrame:
-    """Daily accidents, deaths and injuries per county over current case versions."""
-    return (latest.select("v.*").where(F.col("accident_date").isNotNull())
-            .groupBy("accident_date", "county")
-            .agg(F.count(F.lit(1)).alias("accidents"),
-                 F.coalesce(F.sum("num_dead"), F.lit(0)).cast("long").alias("deaths"),
-                 F.coalesce(F.sum("num_injured"), F.lit(0)).cast("long").alias("injured")))
+def _contribution(cases: DataFrame, sign: int) -> DataFrame:
+    return (cases.where(F.col("accident_date").isNotNull())
+            .select("accident_date", "county", F.lit(sign).cast("long").alias("accidents"),
+                    (F.lit(sign) * F.coalesce(F.col("num_dead"), F.lit(0))).cast("long").alias("deaths"),
+                    (F.lit(sign) * F.coalesce(F.col("num_injured"), F.lit(0))).cast("long")
+                    .alias("injured")))
 
 
-def write_version(latest: DataFrame, batch_id: int, table: str) -> None:
-    """Write version ``batch_id`` of the daily table from the current case versions."""
-    daily_counts(latest).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def _daily_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    try:
+        versions = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return None
+    last = versions.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return versions.where(F.col("batch_id") == last).select(*DAILY_COLUMNS)
 
 
-def run_daily_counts(crash_stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Process every available delivery and refresh ``table`` after each micro-batch."""
+def fold_batch(changed: DataFrame, batch_id: int, daily_table: str, case_table: str) -> None:
+    """Apply one micro-batch of changed case versions to the case table and the daily table."""
+    spark = changed.sparkSession
+    ensure_shared_dir(spark)
+    # Materialise the batch once: it is read by several joins below.
+    changed = changed.select(*CASE_COLUMNS).checkpoint()
+    stored = read_current(spark, case_table, "bucket", CASE_COLUMNS, before=batch_id)
+    if stored is None:
+        previous, kept = None, None
+    else:
+        touched = stored.join(changed.select("bucket").distinct(), "bucket", "left_semi")
+        previous = touched.join(changed.select("case_id"), "case_id", "left_semi")
+        kept = touched.join(changed.select("case_id"), "case_id", "left_anti")
+    cases = changed if kept is None else kept.unionByName(changed)
+    write_version(cases, batch_id, case_table, "bucket")
+    delta = _contribution(changed, 1)
+    if previous is not None:
+        delta = delta.unionByName(_contribution(previous, -1))
+    before = _daily_before(spark, daily_table, batch_id)
+    combined = delta if before is None else before.unionByName(delta)
+    (combined.groupBy("accident_date", "county")
+     .agg(F.sum("accidents").alias("accidents"), F.sum("deaths").alias("deaths"),
+          F.sum("injured").alias("injured"))
+     .where(F.col("accidents") != 0)
+     .write.mode("overwrite").parquet(f"{daily_table}/batch_id={batch_id}"))
+
+
+def run_daily_counts(crash_stream: DataFrame, table: str, checkpoint: str,
+                     case_table: str | None = None) -> None:
+    """Process every available delivery and fold the changed cases into ``table``."""
+    cases = case_table or f"{table}_cases"
     (latest_case_versions(crash_stream).writeStream
-     .outputMode("complete")
-     .foreachBatch(lambda df, batch_id: write_version(df, batch_id, table))
+     .outputMode("update")
+     .foreachBatch(lambda df, batch_id: fold_batch(df, batch_id, table, cases))
      .option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 

@@ -33,20 +33,23 @@ def latest_preferring_stored(rows: DataFrame, keys: Sequence[str], order_col: st
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]))
 
 
-def _current_versions(spark: SparkSession, table: str, partition_col: str) -> list | None:
-    """(partition value, newest version) pairs of the table: one row per partition value,
-    read from the small manifest."""
+def _current_versions(spark: SparkSession, table: str, before: int | None) -> list | None:
+    """(partition value, newest version) pairs of the table, only versions below ``before``
+    when given: one row per partition value, read from the small manifest."""
     try:
         manifest = spark.read.parquet(f"{table}/manifest")
     except AnalysisException:
         return None
+    if before is not None:
+        manifest = manifest.where(F.col("version") < before)
     return manifest.groupBy("value").agg(F.max("version").alias("version")).collect()
 
 
 def read_current(spark: SparkSession, table: str, partition_col: str,
-                 columns: Sequence[str] | None = None) -> DataFrame | None:
-    """The current rows: for each partition value, the rows of its newest version."""
-    versions = _current_versions(spark, table, partition_col)
+                 columns: Sequence[str] | None = None, before: int | None = None) -> DataFrame | None:
+    """The current rows: for each partition value, the rows of its newest version (newest
+    below ``before`` when given, which is what a replayed batch must start from)."""
+    versions = _current_versions(spark, table, before)
     if not versions:
         return None
     paths = [f"{table}/data/version={r['version']}/{partition_col}={r['value']}" for r in versions]
@@ -54,6 +57,15 @@ def read_current(spark: SparkSession, table: str, partition_col: str,
     return df.select(*columns) if columns else df
 
 
+def write_version(rows: DataFrame, batch_id: int, table: str, partition_col: str) -> None:
+    """Write ``rows`` (complete partitions) as version ``batch_id`` and record it in the
+    manifest. A replay of the batch rewrites only the folder this batch itself writes."""
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(f"{table}/data/version={batch_id}")
+    (rows.select(F.col(partition_col).cast("string").alias("value")).distinct()
+     .withColumn("version", F.lit(batch_id).cast("long"))
+     .write.mode("append").parquet(f"{table}/manifest"))
+
+
 def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str], order_col: str,
                partition_col: str) -> None:
     """Merge ``batch`` into the versioned table at ``table``."""
@@ -61,7 +73,7 @@ def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
     ensure_shared_dir(spark)
     columns = batch.columns
     incoming = batch.withColumn("_stored", F.lit(0))
-    stored = read_current(spark, table, partition_col, columns)
+    stored = read_current(spark, table, partition_col, columns, before=batch_id)
     if stored is None:
         rows = incoming
     else:
@@ -69,12 +81,7 @@ def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
         old = stored.join(touched, partition_col, "left_semi").withColumn("_stored", F.lit(1))
         rows = old.unionByName(incoming)
     merged = latest_preferring_stored(rows, keys, order_col).select(*columns).checkpoint()
-    folder = f"{table}/data/version={batch_id}"
-    # A replay of this batch rewrites only the folder this batch itself writes.
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(folder)
-    (merged.select(F.col(partition_col).cast("string").alias("value")).distinct()
-     .withColumn("version", F.lit(batch_id).cast("long"))
-     .write.mode("append").parquet(f"{table}/manifest"))
+    write_version(merged, batch_id, table, partition_col)
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str],
