@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.llm import quality
+from roadlens.llm import quality, toxicity
 from roadlens.llm.store import stored
 from roadlens.sources.tables import read_table
 
@@ -13,6 +14,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the fifth marked ``held_out``."""
+    docs = documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").filter(~toxicity.held_out(F.col("doc_id")))
+    model = toxicity.fit(docs, labels)
+    marked = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return toxicity.score(marked, model)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether it is kept: it must pass the fixed rules
     and lie among the others of its language and source."""
