@@ -25,7 +25,7 @@ from roadlens.llm.text import Texts, pieces
 SIZES = (4, 5, 6, 7)  # subword lengths in bytes, borders included
 BUCKET_BITS = 18
 DIMENSIONS = 4
-SAMPLE_ROWS = 5_000  # most documents of each class that training takes
+SAMPLE_ROWS = 3_000  # most documents of each class that training takes
 SAMPLE_CHARS = 20_000  # longer texts are left out of the training sample (never out of scoring)
 LEAST_DEVIATIONS = 4.0  # how far a subword's share of toxic texts must lie from the average, in deviations
 
@@ -69,45 +69,52 @@ def subwords(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (mixed * np.uint32(0x297A2D39)) >> np.uint32(32 - BUCKET_BITS), inner[:n]
 
 
-def _bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, bucket and share of the text's subwords, for each bucket in each text."""
-    batch, found, done = pa.RecordBatch.from_arrays([column], ["text"]), [], 0
-    for piece in pieces(batch):
+def _bags(column: pa.Array, used: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: text index, bucket and count of each of the ``used`` buckets
+    in each text, and the texts' numbers of subwords."""
+    done = 0
+    for piece in pieces(pa.RecordBatch.from_arrays([column], ["text"]), limit=1 << 19):
         texts = Texts.of(piece.column("text"), lower=True)
         owner = np.repeat(np.arange(done, done + len(texts), dtype=np.int64), np.diff(texts.bounds))
-        keys = np.concatenate([(owner[:len(b)][ok] << BUCKET_BITS) | b[ok] for b, ok in subwords(texts)])
-        found.append(np.unique(keys, return_counts=True))
+        totals, keys = np.zeros(len(texts), np.int64), []
+        for buckets, valid in subwords(texts):
+            totals += np.bincount(owner[:len(valid)][valid] - done, minlength=len(texts))
+            chosen = np.flatnonzero(valid & used[buckets])
+            keys.append((owner[chosen] << BUCKET_BITS) | buckets[chosen])
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        yield (keys >> BUCKET_BITS).astype(np.int32), (keys & ((1 << BUCKET_BITS) - 1)).astype(np.int32), counts, totals
         done += len(texts)
-    keys, counts = (np.concatenate(x) for x in zip(*found))
-    owner = (keys >> BUCKET_BITS).astype(np.int32)
-    totals = np.bincount(owner, weights=counts, minlength=len(column))
-    return owner, (keys & ((1 << BUCKET_BITS) - 1)).astype(np.int32), (counts / totals[owner]).astype(np.float32)
 
 
 def train(column: pa.Array, labels: np.ndarray, epochs: int = 100, rate: float = 1.0, decay: float = 1e-4,
           seed: int = 7) -> Model:
     """Fit embeddings and softmax to texts labelled 0 or 1, both classes weighing alike.
 
-    With one class only (or no rows) the model is constant: that class, or 0.5 for no rows.
+    With one class only (or no rows) the model is constant: that class, or 0.5 for no rows. It
+    is 0.5 too when no subword sets the classes apart.
     """
     labels = np.asarray(labels, dtype=np.float32)
     if not len(labels) or labels.min() == labels.max():
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), 0.0 if not len(labels) else 10.0 * (2 * labels[0] - 1))
-    owner, bucket, share = _bags(column)
     # Subwords that the labels do not set apart are chance: learning them is learning by heart.
-    frequency = np.bincount(bucket, minlength=1 << BUCKET_BITS)
-    toxic = np.bincount(bucket[labels[owner] > 0], minlength=1 << BUCKET_BITS)
+    size = 1 << BUCKET_BITS
+    frequency, toxic = np.zeros(size), np.zeros(size)
+    for owner, bucket, _, _ in _bags(column, np.ones(size, dtype=bool)):
+        frequency += np.bincount(bucket, minlength=size)
+        toxic += np.bincount(bucket[labels[owner] > 0], minlength=size)
     expected = frequency * labels.mean()
-    deviation = np.sqrt(np.maximum(expected * (1 - labels.mean()) * (1 - frequency / (len(labels) + 1)), 1e-9))
-    used = np.flatnonzero(np.abs(toxic - expected) > LEAST_DEVIATIONS * np.maximum(deviation, 0.5))
-    place = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
-    place[used] = np.arange(len(used))
-    keep = place[bucket] >= 0
-    owner, bucket, share = owner[keep], place[bucket[keep]], share[keep]
+    deviation = np.sqrt(np.maximum(expected * (1 - labels.mean()) * (1 - frequency / (len(labels) + 1)), 0.25))
+    chosen = np.abs(toxic - expected) > LEAST_DEVIATIONS * deviation
+    used = np.flatnonzero(chosen)
+    owner, bucket, counts, totals = (np.concatenate(x) for x in zip(*_bags(column, chosen)))
+    if not len(owner):
+        return Model(np.zeros(size, np.float32), 0.0)
+    bucket = np.searchsorted(used, bucket)
+    share = (counts / totals[owner]).astype(np.float32)
     # Shares are tiny and differ by orders of magnitude between subwords. With unit root mean
     # square over the texts that hold a subword, its slope grows with how many toxic texts
     # share it, so few plain gradient steps pick up recurring subwords before chance ones.
-    scale = np.sqrt(np.bincount(bucket, weights=share**2, minlength=len(used)) / np.maximum(frequency[used], 1))
+    scale = np.sqrt(np.bincount(bucket, weights=share**2, minlength=len(used)) / frequency[used])
     scale = np.maximum(scale, 1e-12) * np.sqrt(len(share) / len(labels))
     share = (share / scale[bucket]).astype(np.float32)
 
@@ -126,7 +133,7 @@ def train(column: pa.Array, labels: np.ndarray, epochs: int = 100, rate: float =
             speed -= rate * slope
             value += speed
         bias -= rate * float(error.sum())
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    weights = np.zeros(size, np.float32)
     weights[used] = (output @ vectors) / scale
     return Model(weights, bias)
 
