@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import quality, toxicity
+from roadlens.llm import packing, quality, toxicity
 from roadlens.llm.store import stored
+from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
 
 
+END_OF_DOCUMENT = 2
+
+
+def tokenizer_path(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -31,3 +42,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reject_outliers(counted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens packed into training windows: one row per run of tokens."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    runs = packing.pack(docs, tokenizer_file(tokenizer_path("word_bpe_49k.json")), END_OF_DOCUMENT)
+    return runs.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                       "offset")

@@ -10,17 +10,22 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Sequence
-from itertools import islice
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
 from roadlens.llm.text import ragged_take
 
-# Distinct parts remembered before the table starts anew; bounds a task's memory.
-MOST_PARTS = 600_000
+# Distinct parts, and pieces of parts, remembered before a table starts anew; bounds a task's memory.
+MOST_PARTS = 500_000
+MOST_PIECES = 1_000_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
+# Inside a part: before ASCII punctuation (but an apostrophe) that follows a letter or digit, and
+# before a line feed that follows a visible character.
+_INNER_CUTS = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n)")
 
 
 class Numbering(dict):
@@ -40,44 +45,72 @@ def parts_of(text: str) -> list[str]:
 
 
 class PartEncoder:
-    """Encodes texts by a table of their parts.
+    """Encodes texts by a table of their parts, and new parts by a table of their pieces.
 
     ``encode_parts`` turns a list of strings into one sequence of ids each.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[Sequence[int]]], most_parts: int = MOST_PARTS):
-        self._encode_parts, self._most = encode_parts, most_parts
-        self._clear()
-
-    def _clear(self) -> None:
-        self._numbers = Numbering()
-        self._ids = np.zeros(0, np.uint32)
-        self._starts = self._lengths = np.zeros(0, np.int64)
+    def __init__(self, encode_parts: Callable[[list[str]], list[Sequence[int]]], most_parts: int = MOST_PARTS,
+                 most_pieces: int = MOST_PIECES):
+        self._encode_parts, self._most_parts, self._most_pieces = encode_parts, most_parts, most_pieces
+        self._parts, self._pieces = _Table(), _Table()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids (uint32) in order, and the bounds of each text among them; None has none."""
-        if len(self._numbers) > self._most:
-            self._clear()
+        if len(self._parts.numbers) > self._most_parts:
+            self._parts = _Table()
+        if len(self._pieces.numbers) > self._most_pieces:
+            self._pieces = _Table()
         numbers, counts = [], []
-        look = self._numbers.__getitem__
+        look = self._parts.numbers.__getitem__
         for text in texts:
             first, *rest = parts_of(text) if text else ("",)
             # A part at a text's start has no space before it, so it is an entry of its own.
             numbers.append(look((first,)))
             numbers.extend(map(look, rest))
             counts.append(1 + len(rest))
-        known = len(self._lengths)
-        if new := [k[0] if isinstance(k, tuple) else " " + k for k in islice(self._numbers, known, None)]:
+        if new := self._parts.new():
+            self._add([k[0] if isinstance(k, tuple) else " " + k for k in new])
+        ids, ends = self._parts.take(numbers)
+        return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
+
+    def _add(self, parts: list[str]) -> None:
+        numbers, counts = [], []
+        look = self._pieces.numbers.__getitem__
+        for part in parts:
+            split = _INNER_CUTS.split(part)
+            numbers.extend(map(look, split))
+            counts.append(len(split))
+        if new := self._pieces.new():
             ids = self._encode_parts(new)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for part in ids for i in part), np.uint32, int(lengths.sum()))
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-            self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, flat])
+            self._pieces.add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths)
+        ids, ends = self._pieces.take(numbers)
+        self._parts.add(ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]))
+
+
+class _Table:
+    """Numbered strings and the ids of each, one after another."""
+
+    def __init__(self):
+        self.numbers = Numbering()
+        self._ids = np.zeros(0, np.uint32)
+        self._starts = self._lengths = np.zeros(0, np.int64)
+
+    def new(self) -> list:
+        """The numbered strings that have no ids yet."""
+        return list(islice(self.numbers, len(self._lengths), None))
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def take(self, numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered strings in this order, and where each string's ids end (from 0)."""
         used = np.array(numbers, dtype=np.int64)
         lengths = self._lengths[used]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ragged_take(self._ids, self._starts[used], lengths), ends[np.concatenate([[0], np.cumsum(counts)])]
+        return ragged_take(self._ids, self._starts[used], lengths), np.concatenate([[0], np.cumsum(lengths)])
 
 
 def tokenizer_file(path: str) -> bytes:
@@ -86,9 +119,11 @@ def tokenizer_file(path: str) -> bytes:
         return file.read()
 
 
-def part_encoder(definition: bytes, most_parts: int = MOST_PARTS) -> PartEncoder:
+@lru_cache(maxsize=1)
+def part_encoder(definition: bytes) -> PartEncoder:
     """An encoder for a ``tokenizers`` JSON file. Special tokens written out in a text are
-    ordinary text, and none are added."""
+    ordinary text, and none are added. Later tasks of the same Python worker find its tables
+    filled."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
     from tokenizers import Tokenizer
 
@@ -98,4 +133,4 @@ def part_encoder(definition: bytes, most_parts: int = MOST_PARTS) -> PartEncoder
     def encode(parts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    return PartEncoder(encode, most_parts)
+    return PartEncoder(encode)
