@@ -7,7 +7,7 @@ kind are index keys by themselves. If the first shingle that two sets share is f
 share are frequent, and then the prefix extended by one holds two of them: there, pairs of frequent
 shingles are the keys. A common line thus brings nobody together who shares just that line's start.
 
-Groups with equal keys are not paired out. Each member is first compared with its group's smallest;
+Groups with equal keys are not paired out. Each member is first compared with one hub of its group;
 members whose classes are connected by then need no comparing, and only pairs between different
 components are compared one by one. Copies by the thousand cost a comparison each.
 """
@@ -86,29 +86,34 @@ def _sets(docs: DataFrame, width: int, schema: str, rows) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set is found by every set similar to it."""
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), dtype=bool)
+    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
+
+
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set is found by every set similar to it. With each key, how many
+    shingles the set has from there on: the most it can share with a set first met under it."""
     size = len(shingles)
     if not size:
-        return shingles
+        return shingles, np.zeros(0, np.int64)
     length = prefix_length(size, percent)
-    if not len(frequent):
-        return shingles[:length]
-    common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    rare = shingles[~common]
-    if len(rare) >= length:
-        return rare[:length]
-    rest = shingles[common][:length + 1 - len(rare)]
-    keys = [rare]
-    if size * percent <= LONG_SET * 100:
-        a, b = np.triu_indices(len(rest), 1)
-        with np.errstate(over="ignore"):
-            keys.append(mix(rest[a] * np.uint64(3) + rest[b]))
-        if size == 1 or prefix_overlap(size, percent) < 2:
-            keys.append(rest)  # so small a set may share a single shingle
-    if size * 100 >= LONG_SET * percent:
-        keys.append(rest[:length - len(rare)])
-    return np.concatenate(keys)
+    common = _among(shingles, frequent)
+    rare = shingles[~common][:length]
+    keys, places = [rare], [np.arange(len(rare))]
+    if len(rare) < length:
+        rest = shingles[common][:length + 1 - len(rare)]
+        if size * percent <= LONG_SET * 100:
+            a, b = np.triu_indices(len(rest), 1)
+            with np.errstate(over="ignore"):
+                keys.append(mix(rest[a] * np.uint64(3) + rest[b]))
+            places.append(len(rare) + a)
+        if size * 100 >= LONG_SET * percent or prefix_overlap(size, percent) < 2:
+            # Long sets, and those so small that they may share a single shingle.
+            keys.append(rest[:length - len(rare)])
+            places.append(np.arange(len(rare), length))
+    return np.concatenate(keys), size - np.concatenate(places)
 
 
 def prefix_overlap(size: int, percent: int) -> int:
@@ -116,8 +121,10 @@ def prefix_overlap(size: int, percent: int) -> int:
     return (percent * size + 99) // 100
 
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+def _may_link(percent: int) -> Column:
+    """Whether sets of ``size`` and ``size2``, of which ``most`` and ``most2`` shingles can still
+    be shared, may reach the similarity."""
+    return F.least("most", "most2") * (100 + percent) >= percent * (F.col("size") + F.col("size2"))
 
 
 def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -137,50 +144,59 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
              pa.array(map(count_sketch, sets), pa.binary())],
             ["doc_id", "n_shingles", "class", "sketch"])
 
-    def prefixes(piece, sets):
-        found = [s[:prefix_length(len(s), percent)] for s in sets if len(s)]
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))],
-                                          ["key"])
+    def counted(select) -> np.ndarray:
+        """The frequent ones among the shingles that ``select`` takes from every set, ascending."""
+
+        def keys(piece, sets):
+            found = [np.zeros(0, np.uint64), *map(select, sets)]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
+
+        counts = _sets(docs, width, "key bigint", keys).groupBy("key").count().filter(F.col("count") > FREQUENT)
+        top = counts.orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).toArrow()
+        return np.sort(top.column("key").to_numpy().view(np.uint64))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     members = stored(_sets(docs, width, f"doc_id {id_type}, n_shingles bigint, class bigint, sketch binary", sizes), "sets")
-    counts = _sets(docs, width, "key bigint", prefixes).groupBy("key").count().filter(F.col("count") > FREQUENT)
-    top = stored(counts, "frequent-shingles").orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).toArrow()
-    frequent = np.sort(top.column("key").to_numpy().view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    # A prefix that holds frequent shingles reaches further, so all of such a set counts then.
+    first = docs.sparkSession.sparkContext.broadcast(counted(lambda s: s[:prefix_length(len(s), percent)]))
+    frequent = counted(lambda s: s if _among(s[:prefix_length(len(s), percent)], first.value).any() else s[:0])
+    shared = docs.sparkSession.sparkContext.broadcast(np.union1d(frequent, first.value))
 
     def entries(piece, sets):
-        keys = [index_keys(s, shared.value, percent) for s in sets]
+        keys, most = zip(*(index_keys(s, shared.value, percent) for s in sets))
         counts = np.fromiter(map(len, keys), np.int64, len(keys))
         classes = np.array([_class_of(s) or 0 for s in sets], np.int64)
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(classes, counts)),
-             pa.array(np.repeat(np.fromiter(map(len, sets), np.int64, len(sets)), counts))], ["key", "class", "size"])
+             pa.array(np.repeat(np.fromiter(map(len, sets), np.int64, len(sets)), counts)),
+             pa.array(np.concatenate(most))], ["key", "class", "size", "most"])
 
     # Of documents with equal sets, one is indexed.
     chosen = members.filter("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"))
-    index = stored(_sets(docs, width, "key bigint, class bigint, size bigint", entries), "shingle-index")
-    hubs = index.groupBy("key").agg(F.min(F.struct("class", "size")).alias("hub"), F.max("class").alias("last"))
-    hubs = hubs.filter("hub.class < last").select("key", F.col("hub.class").alias("hub"), F.col("hub.size").alias("hub_size"))
+    index = stored(_sets(docs, width, "key bigint, class bigint, size bigint, most bigint", entries), "shingle-index")
+    # The member that can share most has fewest shingles of its own: the likeliest origin of copies.
+    hubs = index.groupBy("key").agg(F.max(F.struct("most", "class", "size")).alias("hub"),
+                                    F.min("class").alias("first"), F.max("class").alias("last"))
+    hubs = hubs.filter("first < last").select(
+        "key", F.col("hub.class").alias("class2"), F.col("hub.size").alias("size2"), F.col("hub.most").alias("most2"))
     grouped = stored(index.join(hubs, "key").distinct(), "shingle-groups")
 
-    near = (grouped.filter(F.col("class") != F.col("hub"))
-            .filter(_similar_sizes(F.col("size"), F.col("hub_size"), percent))
-            .select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct())
+    near = (grouped.filter("class <> class2").filter(_may_link(percent))
+            .select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct())
     near = stored(near, "pairs-hub")
     links = _verified(docs, chosen, near, width, percent)
     joined = stored(components(links), "components-hub")
 
     # What is left: pairs that share a key but not yet a component.
-    placed = (grouped.select("key", "class", "size").join(joined, F.col("class") == F.col("node"), "left")
-              .select("key", "class", "size", F.coalesce("component", "class").alias("component")))
+    placed = (grouped.select("key", "class", "size", "most").join(joined, F.col("class") == F.col("node"), "left")
+              .select("key", "class", "size", "most", F.coalesce("component", "class").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("key"))
     placed = stored(placed.join(open_keys, "key"), "shingle-groups-open")
-    other = placed.toDF("key", "class2", "size2", "component2")
+    other = placed.toDF("key", "class2", "size2", "most2", "component2")
     rest = (placed.join(other, "key").filter("class < class2 AND component <> component2")
-            .filter(_similar_sizes(F.col("size"), F.col("size2"), percent))
+            .filter(_may_link(percent))
             .select(F.col("class").alias("a"), F.col("class2").alias("b")).distinct().join(near, ["a", "b"], "left_anti"))
     more = _verified(docs, chosen, stored(rest, "pairs-rest"), width, percent)
     whole = components(links.unionAll(more))
