@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import jaccard, packing, quality, toxicity
+from roadlens.llm import jaccard, packing, passages, quality, toxicity
 from roadlens.llm.store import stored
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
@@ -44,6 +44,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "distance")
 
 
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and where they were."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return passages.remove_repeated_passages(docs)
+
+
 def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-identical documents: four-word shingles, Jaccard similarity 0.85 and up."""
     return jaccard.link_documents(documents(spark, data_dir), width=4, percent=85)

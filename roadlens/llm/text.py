@@ -24,6 +24,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2**64
+_OTHER_BASE = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -37,7 +38,7 @@ def mix(values: np.ndarray) -> np.ndarray:
         return out ^ (out >> np.uint64(33))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, by doubling."""
     out = np.ones(size, dtype=np.uint64)
@@ -49,9 +50,18 @@ def _powers(size: int, base: int) -> np.ndarray:
     return out
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(length: int, base: np.uint64 = _BASE) -> tuple[np.ndarray, np.ndarray]:
     size = max(PIECE_BYTES * 2, 1 << int(length).bit_length())
-    return _powers(size, int(_BASE)), _powers(size, pow(int(_BASE), -1, 2**64))
+    return _powers(size, int(base)), _powers(size, pow(int(base), -1, 2**64))
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, lane: int = 0) -> np.ndarray:
+    """64-bit hashes of ranges of 64-bit values; the two lanes make up 128 bits."""
+    powers, inverse = _power_tables(len(values), (_BASE, _OTHER_BASE)[lane])
+    with np.errstate(over="ignore"):
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum((values if lane == 0 else mix(values)) * powers[:len(values)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -111,19 +121,9 @@ class Texts:
     def word_counts(self) -> np.ndarray:
         return np.diff(np.searchsorted(self.words[0], self.bounds))
 
-    @cached_property
-    def _sums(self) -> np.ndarray:
-        with np.errstate(over="ignore"):
-            terms = _BYTE_VALUES[self.data] * _power_tables(len(self.data))[0][:len(self.data)]
-            out = np.zeros(len(terms) + 1, dtype=np.uint64)
-            np.cumsum(terms, out=out[1:])
-        return out
-
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the byte ranges; equal bytes give equal hashes wherever they lie."""
-        with np.errstate(over="ignore"):
-            ranges = self._sums[ends] - self._sums[starts]
-            return mix(ranges * _power_tables(len(self.data))[1][starts] + (ends - starts).astype(np.uint64))
+        """64-bit hashes of byte ranges; equal bytes give equal hashes wherever they lie."""
+        return range_hashes(_BYTE_VALUES[self.data], starts, ends)
 
     def totals(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text the boolean array marks."""
