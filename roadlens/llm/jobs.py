@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import jaccard, packing, passages, quality, toxicity
+from roadlens.llm import byte_bpe, jaccard, packing, passages, quality, toxicity
 from roadlens.llm.store import stored
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
@@ -50,6 +50,15 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(docs)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded as token ids and decoded again, as digests of both."""
+    ranks = tokenizer_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode(documents(spark, data_dir).select("doc_id", "text"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-identical documents: four-word shingles, Jaccard similarity 0.85 and up."""
     return jaccard.link_documents(documents(spark, data_dir), width=4, percent=85)
