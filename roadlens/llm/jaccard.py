@@ -157,10 +157,15 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     members = stored(_sets(docs, width, f"doc_id {id_type}, n_shingles bigint, class bigint, sketch binary", sizes), "sets")
-    # A prefix that holds frequent shingles reaches further, so all of such a set counts then.
     first = docs.sparkSession.sparkContext.broadcast(counted(lambda s: s[:prefix_length(len(s), percent)]))
-    frequent = counted(lambda s: s if _among(s[:prefix_length(len(s), percent)], first.value).any() else s[:0])
-    shared = docs.sparkSession.sparkContext.broadcast(np.union1d(frequent, first.value))
+
+    def beyond(shingles: np.ndarray) -> np.ndarray:
+        """What a prefix comes to hold as its frequent shingles make way, with a margin."""
+        length = prefix_length(len(shingles), percent)
+        rare = length - _among(shingles[:length], first.value).sum()
+        return shingles[length:length + 2 * (length - rare) * length // max(rare, 1)]
+
+    shared = docs.sparkSession.sparkContext.broadcast(np.union1d(counted(beyond), first.value))
 
     def entries(piece, sets):
         keys, most = zip(*(index_keys(s, shared.value, percent) for s in sets))
@@ -174,15 +179,15 @@ def link_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # Of documents with equal sets, one is indexed.
     chosen = members.filter("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"))
-    index = stored(_sets(docs, width, "key bigint, class bigint, size bigint, most bigint", entries), "shingle-index")
+    index = _sets(docs, width, "key bigint, class bigint, size bigint, most bigint", entries)
+    met = (index.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+           .filter("first < last").select("key"))
+    grouped = stored(index.join(met, "key").distinct(), "shingle-groups")
     # The member that can share most has fewest shingles of its own: the likeliest origin of copies.
-    hubs = index.groupBy("key").agg(F.max(F.struct("most", "class", "size")).alias("hub"),
-                                    F.min("class").alias("first"), F.max("class").alias("last"))
-    hubs = hubs.filter("first < last").select(
+    hubs = grouped.groupBy("key").agg(F.max(F.struct("most", "class", "size")).alias("hub")).select(
         "key", F.col("hub.class").alias("class2"), F.col("hub.size").alias("size2"), F.col("hub.most").alias("most2"))
-    grouped = stored(index.join(hubs, "key").distinct(), "shingle-groups")
 
-    near = (grouped.filter("class <> class2").filter(_may_link(percent))
+    near = (grouped.join(hubs, "key").filter("class <> class2").filter(_may_link(percent))
             .select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct())
     near = stored(near, "pairs-hub")
     links = _verified(docs, chosen, near, width, percent)

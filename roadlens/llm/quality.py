@@ -106,8 +106,8 @@ def _repeats(keys: np.ndarray, texts: np.ndarray, later_only: bool) -> np.ndarra
     return out
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with its counts in place of ``text``: words are runs of characters other than
+def count_words(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``docs`` with its counts, without ``text`` unless asked to keep it: words are runs of characters other than
     ASCII white space.
 
     n_words; word_chars: code points in words; n_symbols: characters of ``#*$%&|<>``; n_lines:
@@ -116,7 +116,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     punctuation unusual in prose. NULL and empty texts count zero everywhere. Columns of these
     names are replaced; all others pass through.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text" and f.name not in COUNTS]
+    kept = [f for f in docs.schema.fields if f.name not in COUNTS and (keep_text or f.name != "text")]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     names=[*names, *COUNTS])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{c} bigint" for c in COUNTS])
-    return docs.select(*names, "text").mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
 
 
 def base_failed() -> Column:

@@ -159,11 +159,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` without ``text``, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
+def score(docs: DataFrame, model: Model, keep_text: bool = False) -> DataFrame:
+    """``docs``, without ``text`` unless asked to keep it, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
     NULL and empty texts get the score of a text without words. Columns of these names are
     replaced."""
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "score", "predicted")]
+    dropped = {"score", "predicted"} | (set() if keep_text else {"text"})
+    kept = [f for f in docs.schema.fields if f.name not in dropped]
     names = [f.name for f in kept]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -176,4 +177,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     names=[*names, "score", "predicted"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "score double, predicted int"])
-    return docs.select(*names, "text").mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
