@@ -131,9 +131,9 @@ def count_words(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
 
 
-def base_failed() -> Column:
-    """Fewer than 50 words, or more than half of them in repeated windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+def base_failed(least_words: int = 50) -> Column:
+    """Too few words, or more than half of them in repeated windows."""
+    return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
 def _chi2_quantile(share: float, freedom: int) -> float:
@@ -183,7 +183,8 @@ def _concentrate(keys: list[str], middle: np.ndarray, spread: np.ndarray):
     return run
 
 
-def reject_outliers(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+def reject_outliers(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
+                    least_words: int = 50) -> DataFrame:
     """Add ``base_failed``, ``distance`` (squared; NULL where base_failed) and ``kept`` to the
     rows of ``count_words``, which should be a written table as they are read several times.
 
@@ -194,7 +195,7 @@ def reject_outliers(counted: DataFrame, groups: tuple[str, ...] = ("lang", "sour
     counted = counted.drop("base_failed", "distance", "kept")
     d = len(NAMES)
     keys = [f"_group{i}" for i in range(len(groups))]
-    rows = counted.withColumn("base_failed", base_failed())
+    rows = counted.withColumn("base_failed", base_failed(least_words))
     for key, column in zip(keys, groups):
         # A prefix tells NULL from every text, so that groups join on plain equality.
         rows = rows.withColumn(key, F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("")))
