@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, jaccard, packing, passages, quality, toxicity
-from roadlens.llm.store import stored
+from roadlens.llm import byte_bpe, id_files, jaccard, packing, passages, quality, toxicity
+from roadlens.llm.store import fresh_path, stored
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
 
@@ -70,3 +70,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = packing.pack(docs, tokenizer_file(tokenizer_path("word_bpe_49k.json")), END_OF_DOCUMENT)
     return runs.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                        "offset")
+
+
+def id_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written as compressed files and read back: place, number and
+    checksum."""
+    path = fresh_path(spark, "id-files")
+    id_files.write_ids(documents(spark, data_dir), tokenizer_file(tokenizer_path("byte_bpe_50k.json")), END_OF_DOCUMENT, path)
+    return id_files.read_ids(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

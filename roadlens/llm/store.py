@@ -6,13 +6,18 @@ intermediate result more than once, it reads the written rows, so every reader s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.session import new_build_id, output_root
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A folder under the shared output root that nothing has used yet."""
+    return f"{output_root(spark)}/llm/{name}-{new_build_id()}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh folder under the shared output root; return the rows."""
-    path = f"{output_root(df.sparkSession)}/llm/{name}-{new_build_id()}"
+    path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
