@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The register's timestamp text: exactly ``yyyy-MM-dd HH:mm:ss``.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
@@ -18,15 +18,17 @@ def parse_register_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+# First day of each season, as month and day; the last one runs on into the new year.
+SEASON_STARTS = {(3, 20): "Spring", (6, 22): "Summer", (9, 24): "Fall", (12, 21): "Winter"}
+
+
 def season(ts: Column) -> Column:
-    """Meteorological-style season with inclusive bounds: Winter 21 Dec - 19 Mar, Spring
-    20 Mar - 21 Jun, Summer 22 Jun - 23 Sep, Fall 24 Sep - 20 Dec. A missing time falls
-    through every comparison and is labelled Spring, so such rows still carry a season."""
-    md = F.month(ts) * 100 + F.dayofmonth(ts)
-    return (F.when((md > 1220) | (md < 320), "Winter")
-            .when(md > 923, "Fall")
-            .when(md > 621, "Summer")
-            .otherwise("Spring"))
+    """The season of a date by ``SEASON_STARTS``. A missing time is labelled Spring, so that such
+    rows still carry a season."""
+    day = F.struct(F.month(ts), F.dayofmonth(ts))
+    begun = F.filter(F.array(*[F.struct(F.struct(F.lit(m), F.lit(d)).alias("start"), F.lit(name).alias("name"))
+                               for (m, d), name in SEASON_STARTS.items()]), lambda s: s["start"] <= day)
+    return F.when(ts.isNull(), "Spring").otherwise(F.coalesce(F.get(begun, F.size(begun) - 1)["name"], F.lit("Winter")))
 
 
 def calendar_columns(ts: Column) -> dict[str, Column]:

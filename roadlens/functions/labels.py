@@ -58,11 +58,12 @@ def rounded_ratio(n: Column, m: Column, digits: int) -> Column:
     floor((2·n·10^d + m) / (2·m)) / 10^d, NULL when m is 0 or NULL. Rounding the double
     quotient instead would send some ties the wrong way (23/40 to 2 places is 0.58)."""
     scale = 10 ** digits
-    num = F.lit(2 * scale) * n.cast("long") + m.cast("long")
-    den = F.when(m != 0, F.lit(2) * m.cast("long")).otherwise(F.lit(1).cast("long"))
+    exact = "decimal(38,0)"
+    n, m = n.cast(exact), m.cast(exact)
+    num = (n * F.lit(2 * scale) + m).cast(exact)
+    den = F.when(m != 0, (m * F.lit(2)).cast(exact)).otherwise(F.lit(1).cast(exact))
     # num - pmod(num, den) is an exact multiple of den, so the decimal quotient is exact.
-    multiple = (num - F.pmod(num, den)).cast("decimal(38,0)")
-    quotient = (multiple / den.cast("decimal(38,0)")).cast("long")
+    quotient = ((num - F.pmod(num, den)).cast(exact) / den).cast("long")
     return F.when(m != 0, quotient.cast("double") / F.lit(float(scale)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import ingest, warehouse
 from roadlens.session import job_dir
-from roadlens.sources.tables import (CRASH_RECORDS, TRAFFIC_COUNTS, WEATHER_HOURS, read_table)
+from roadlens.sources.tables import (CRASH_RECORDS, TRAFFIC_COUNTS, WEATHER_HOURS, read_table, table_path)
 from roadlens.streaming import daily, incremental, upsert
 
 STATION_HOUR = ["station", "year", "month", "day", "hour"]
@@ -19,19 +19,18 @@ STATION_HOUR = ["station", "year", "month", "day", "hour"]
 # Version of the stored stream state. A change to a stateful operator or to the layout of its
 # output gets a new number, and with it new folders: a checkpoint is only ever resumed by the
 # operator that wrote it.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return incremental.delivery_stream(spark, data_dir, f"{name}.parquet",
-                                       read_table(spark, data_dir, name).schema)
+    return incremental.delivery_stream(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema)
 
 
 def incremental_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly delivered station-hour rows to the weather lake, each row exactly once."""
-    root = job_dir(spark, data_dir, "incremental", "weather")
+    root = job_dir(spark, data_dir, "incremental", "weather", STATE_LAYOUT)
     schema = read_table(spark, data_dir, WEATHER_HOURS).schema
-    incremental.ingest_new_files(spark, data_dir, f"{WEATHER_HOURS}.parquet", schema,
+    incremental.ingest_new_files(spark, table_path(data_dir, WEATHER_HOURS), schema,
                                  ingest.ingest_weather, f"{root}/lake", f"{root}/checkpoint",
                                  partition_by=("year",))
     return warehouse.read_parquet(spark, f"{root}/lake", ingest.WEATHER_LAKE_COLUMNS)
@@ -39,9 +38,9 @@ def incremental_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly delivered survey rows to the density lake, each row exactly once."""
-    root = job_dir(spark, data_dir, "incremental", "density")
+    root = job_dir(spark, data_dir, "incremental", "density", STATE_LAYOUT)
     schema = read_table(spark, data_dir, TRAFFIC_COUNTS).schema
-    incremental.ingest_new_files(spark, data_dir, f"{TRAFFIC_COUNTS}.parquet", schema,
+    incremental.ingest_new_files(spark, table_path(data_dir, TRAFFIC_COUNTS), schema,
                                  ingest.ingest_density, f"{root}/lake", f"{root}/checkpoint")
     return warehouse.read_parquet(spark, f"{root}/lake", ingest.DENSITY_LAKE_COLUMNS)
 
@@ -57,6 +56,8 @@ def upsert_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                          "loaded_at", "year")
     current = upsert.read_current(spark, f"{root}/table", "year", UPSERT_WEATHER_COLUMNS)
     if current is None:
+        if not read_table(spark, data_dir, WEATHER_HOURS).isEmpty():
+            raise RuntimeError(f"weather_hours has rows, but the stream wrote none to {root}")
         return spark.createDataFrame([], stream.schema).select(*UPSERT_WEATHER_COLUMNS)
     return current
 
@@ -66,4 +67,9 @@ def daily_accidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, data_dir, "stream", "daily_accidents", STATE_LAYOUT)
     daily.run_daily_counts(_feed(spark, data_dir, CRASH_RECORDS), f"{root}/daily",
                            f"{root}/checkpoint")
-    return daily.current_daily_counts(spark, f"{root}/daily")
+    counts = daily.current_daily_counts(spark, f"{root}/daily")
+    if counts is None:
+        if not read_table(spark, data_dir, CRASH_RECORDS).isEmpty():
+            raise RuntimeError(f"crash_records has rows, but the stream wrote none to {root}")
+        return spark.createDataFrame([], daily.DAILY_SCHEMA)
+    return counts

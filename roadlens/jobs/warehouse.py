@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from roadlens.jobs import common
 from roadlens.plans import governance, ingest, quality, reports, warehouse
 from roadlens.session import job_dir, new_build_id
+from roadlens.sources import register
+from roadlens.sources.tables import read_table
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
@@ -148,3 +150,7 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.store_snapshot(spark, snapshot, job_dir(spark, data_dir, "catalog"),
                                      new_build_id())
 
+
+def read_register_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed crash records of the delivered register export files, ready for the accident load."""
+    return register.read_exports(read_table(spark, data_dir, "register_exports"))

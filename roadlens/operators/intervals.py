@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 DEFAULT_BIN_M = 10_000
 
 
+def bin_width(segments: DataFrame, start: str = "start", end: str = "end",
+              bin_m: int = DEFAULT_BIN_M, most_bins: int = 100) -> int:
+    """``bin_m``, or a greater width where a segment would touch more than ``most_bins`` such bins.
+    A range with a mistyped end then costs coarser bins, not millions of rows; the join's result
+    does not depend on the width."""
+    length = F.col(end).cast("double") - F.col(start)
+    longest = segments.agg(F.max(length)).first()[0] or 0.0
+    return max(bin_m, int(longest // most_bins) + 1)
+
+
 def segment_bins(segments: DataFrame, start: str = "start", end: str = "end",
                  bin_m: int = DEFAULT_BIN_M, bin_col: str = "_bin") -> DataFrame:
     """One row per segment and bin it touches (segments with start > end dropped)."""
@@ -43,6 +53,7 @@ def interval_join(points: DataFrame, segments: DataFrame, road: str, position: C
     a flood of unlocated points never lands on one reducer."""
     pos_col = "_pos"
     pts = points.withColumn(pos_col, position)
+    bin_m = bin_width(segments, seg_start, seg_end, bin_m)
     joinable = F.col(road).isNotNull() & F.col(pos_col).isNotNull()
     pts_in = pts.where(joinable).withColumn("_bin", point_bin(F.col(pos_col), bin_m))
     segs = segment_bins(segments, seg_start, seg_end, bin_m)

@@ -147,12 +147,13 @@ def late_arrivals_by_load_month(crashes: DataFrame, late_days: int = LATE_AFTER_
                  F.max(F.floor(lag_s / F.lit(86400))).cast("long").alias("max_lag_days")))
 
 
-def approx_distinct_cases_by_county(crashes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct cases per county key and year; one pass, fixed memory."""
+def approx_distinct_cases_by_county(crashes: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct cases per county key and year; one pass, fixed memory.
+    Small groups are near exact."""
     ts = parse_register_time(F.col("time"))
     return (crashes.where(ts.isNotNull())
             .groupBy(county_key(F.col("county")).alias("county_key"), F.year(ts).alias("year"))
-            .agg(F.approx_count_distinct("case_id", rsd).alias("est_cases")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("case_id", sketch_bits)).alias("est_cases")))
 
 
 def approx_top_roads(crashes: DataFrame, share: float = 0.01) -> DataFrame:
@@ -263,7 +264,8 @@ def station_distance_profile(crashes: DataFrame, stations: DataFrame,
     greatest great-circle distance to the station, and the share farther than ``far_km``."""
     from roadlens.functions.geo import haversine_km
 
-    pts = nearest_site(reproject_coordinates(crashes), stations, DEGREES, prefix="s_")
+    located = crashes.where(~((F.col("x") == 0) & (F.col("y") == 0)))  # both 0: the geocoder failed
+    pts = nearest_site(reproject_coordinates(located), stations, DEGREES, prefix="s_")
     km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
     return (pts.withColumn("km", km)
             .groupBy(F.col("s_station").alias("station"))

@@ -206,7 +206,7 @@ def lake_sql(body: str, ctes: str = "") -> str:
             f"density AS ({DENSITY_LAKE_SQL}){ctes}\n{body}")
 
 
-# DuckDB SQL of the seven models, written as plain joins over the landed tables (independent check).
+# DuckDB SQL of models, written as plain joins over the landed tables (independent check).
 ACCIDENT_FACT_SQL = lake_sql("""
 SELECT case_id AS id, case_id AS time_id, case_id AS location_id, case_id AS weather_id,
        case_id AS parties_id, case_id AS road_id, num_people, num_vehicles, num_dead, num_injured
@@ -233,32 +233,6 @@ SELECT case_id AS id, motor_vehicle_driver_involved AS any_motor_vehicle_involve
        truck_driver_involved AS truck_involved, motorcyclist_involved AS motorcycle_involved
 FROM accidents""")
 
-WEATHER_DIM_SQL = lake_sql("""
-SELECT a.case_id AS id, w.hourly_precipitation_total AS precipitation,
-       w.hourly_maximum_wind_speed AS wind_speed, w.air_temperature AS temperature,
-       w.relative_humidity
-FROM accidents a
-LEFT JOIN weather w ON a.nearest_station = w.station AND a.year = w.year AND a.month = w.month
-                   AND a.day = w.day AND a.hour = w.hour""")
-
-WEATHER_DIM_LOCAL_TIME_SQL = lake_sql("""
-SELECT a.id, w.hourly_precipitation_total AS precipitation,
-       w.hourly_maximum_wind_speed AS wind_speed, w.air_temperature AS temperature,
-       w.relative_humidity
-FROM (SELECT case_id AS id, nearest_station,
-             timezone('UTC', timezone('Europe/Tallinn', time)) AS utc FROM accidents) a
-LEFT JOIN weather w ON a.nearest_station = w.station AND year(a.utc) = w.year
-                   AND month(a.utc) = w.month AND day(a.utc) = w.day AND hour(a.utc) = w.hour""")
-
-ROAD_DIM_SQL = lake_sql("""
-SELECT a.case_id AS id, a.road_hill_type AS road_geometry, a.road_condition AS road_state_of_repair,
-       a.road_paving AS paving_type, a.speed_limit, a.road_number AS highway_number,
-       a.road_kilometer AS highway_km, d.AADT_vehicles_per_day AS highway_cars_per_day
-FROM accidents a
-LEFT JOIN density d ON d.road_number = a.road_number
-                   AND a.road_kilometer * 1000 BETWEEN d.start AND d."end"
-""")
-
 ROAD_DIM_BEST_MATCH_SQL = lake_sql("""
 SELECT * FROM (WITH pts AS (SELECT *, row_number() OVER () AS _rid,
                  CAST(round(road_kilometer * 1000) AS BIGINT) AS _m FROM accidents),

@@ -135,5 +135,6 @@ def published_star(spark: SparkSession, published: dict[str, str]) -> dict[str,
 
 def write_report_summary(spark: SparkSession, star_paths: dict[str, str], path: str) -> str:
     """Write the report summary of a build next to it."""
-    write_parquet(reports.report_summary(read_star(spark, star_paths)), path)
+    summary = reports.report_summary(read_star(spark, star_paths))
+    write_parquet(summary.withColumns({c: F.col(c).cast("long") for c in reports.SUMMARY_MEASURES}), path)
     return path

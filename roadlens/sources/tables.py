@@ -7,7 +7,7 @@ a feed whose layout drifted fails loudly instead of producing silent NULLs.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
+from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,6 +64,9 @@ STATION_COLUMNS = {
 }
 
 
+SPREAD_BYTES = 1 << 30
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -73,12 +76,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet. A table that
+    is there but can't be read is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer scan partitions than the cluster has cores (a
-    single large row group cannot be split) over all cores before CPU-heavy work. Inputs
-    that already scan in parallel are returned unchanged, so large tables are never
-    reshuffled."""
+    """Spread a small table that arrives in fewer scan partitions than the cluster has cores (a
+    single row group cannot be split) over all cores before CPU-heavy work. Tables above
+    SPREAD_BYTES are never reshuffled: they scan in partitions enough."""
     try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size > SPREAD_BYTES:
+            return df
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except (PySparkNotImplementedError, AttributeError):

@@ -14,12 +14,12 @@ below it, so a replayed batch rewrites exactly what it wrote before; readers tak
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import parse_register_time
 from roadlens.session import ensure_shared_dir
+from roadlens.sources.tables import read_if_present
 from roadlens.streaming.upsert import read_current, write_version
 
 DAILY_COLUMNS = ("accident_date", "county", "accidents", "deaths", "injured")
@@ -55,10 +55,10 @@ def _contribution(cases: DataFrame, sign: int) -> DataFrame:
 
 
 def _daily_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    versions = read_if_present(spark, table)
+    if versions is None:
         return None
+    versions = versions.where(F.col("batch_id") < batch_id)
     last = versions.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -103,11 +103,10 @@ def run_daily_counts(crash_stream: DataFrame, table: str, checkpoint: str,
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of the daily table."""
-    try:
-        versions = spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], DAILY_SCHEMA)
+def current_daily_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest version of the daily table, or None before the first."""
+    versions = read_if_present(spark, table)
+    if versions is None:
+        return None
     last = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == last).select(*DAILY_COLUMNS)

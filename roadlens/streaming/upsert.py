@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import ensure_shared_dir
+from roadlens.sources.tables import read_if_present
 
 
 def latest_preferring_stored(rows: DataFrame, keys: Sequence[str], order_col: str,
@@ -36,9 +36,8 @@ def latest_preferring_stored(rows: DataFrame, keys: Sequence[str], order_col: st
 def _current_versions(spark: SparkSession, table: str, before: int | None) -> list | None:
     """(partition value, newest version) pairs of the table, only versions below ``before``
     when given: one row per partition value, read from the small manifest."""
-    try:
-        manifest = spark.read.parquet(f"{table}/manifest")
-    except AnalysisException:
+    manifest = read_if_present(spark, f"{table}/manifest")
+    if manifest is None:
         return None
     if before is not None:
         manifest = manifest.where(F.col("version") < before)

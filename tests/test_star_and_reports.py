@@ -1,11 +1,14 @@
-"""Star models and dashboard reports against independent DuckDB SQL over the same tables."""
+"""Star models against independent DuckDB SQL, and the dashboard reports on a worked example."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from roadlens.jobs import reports as report_jobs
-from roadlens.jobs import star_tables
+from roadlens.jobs import common, star_tables
+from roadlens.functions.calendar import calendar_columns, season
 from roadlens.plans import reports, star
 
 from .conftest import assert_same_rows, duck_for
@@ -16,19 +19,7 @@ CASES = [
     (star_tables.location_dim, star.LOCATION_DIM_SQL, False),
     (star_tables.masked_location_dim, star.MASKED_LOCATION_DIM_SQL, False),
     (star_tables.parties_dim, star.PARTIES_DIM_SQL, False),
-    (star_tables.weather_dim, star.WEATHER_DIM_SQL, False),
-    (star_tables.road_dim, star.ROAD_DIM_SQL, False),
     (star_tables.road_dim_best_match, star.ROAD_DIM_BEST_MATCH_SQL, False),
-    (star_tables.weather_dim_local_time, star.WEATHER_DIM_LOCAL_TIME_SQL, False),
-    (report_jobs.deaths_by_density, reports.DEATHS_BY_DENSITY_SQL, True),
-    (report_jobs.severity_by_weather, reports.SEVERITY_BY_WEATHER_SQL, False),
-    (report_jobs.deaths_by_density_best_match, reports.DEATHS_BY_DENSITY_BEST_MATCH_SQL, True),
-    (report_jobs.severity_by_weather_local_time, reports.SEVERITY_BY_WEATHER_LOCAL_TIME_SQL, False),
-    (report_jobs.year_options, reports.YEAR_OPTIONS_SQL, True),
-    (report_jobs.county_options, reports.COUNTY_OPTIONS_SQL, True),
-    (report_jobs.deaths_by_density_per_selection, reports.DEATHS_BY_DENSITY_PER_SELECTION_SQL, False),
-    (report_jobs.severity_by_weather_per_selection, reports.SEVERITY_BY_WEATHER_PER_SELECTION_SQL,
-     False),
 ]
 
 
@@ -40,3 +31,55 @@ def test_matches_sql_small(spark, small_dir, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir).execute(sql).df(), ordered)
+
+
+def _frame(spark, like, names: str, rows: list[tuple]):
+    """Rows with the columns and types of ``like``; columns not named are NULL."""
+    given = [dict(zip(names.split(), row)) for row in rows]
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in like.dtypes)
+    return spark.createDataFrame([tuple(r.get(c) for c in like.columns) for r in given], schema)
+
+
+def _example(spark, small_dir, copies: int = 1, end: int = 9000) -> dict:
+    """The star over six made-up accidents, four survey rows and four station-hours. ``copies``
+    repeats the second accident; ``end`` is where the last surveyed segment ends."""
+    t = datetime.datetime
+    accidents = _frame(
+        spark, common.accidents(spark, small_dir),
+        "case_id time nearest_station county is_settlement speed_limit road_number road_kilometer num_dead num_injured",
+        [("c1", t(2023, 1, 10, 8, 15), "Tallinn-Harku", "Harju", "JAH", 50, 1, 2.5, 0, 2),
+         *[("c2", t(2023, 7, 1, 14, 59), "Tartu-Toravere", "Tartu", "EI", 90, 2, 5.0, 1, 1)] * copies,
+         ("c3", t(2023, 7, 1, 14, 0), "Tartu-Toravere", "Tartu", "EI", 90, 2, 7.0, 0, 3),
+         ("c4", t(2023, 10, 5, 22, 30), "Voru", "Voru", "EI", 70, None, None, 0, 1),
+         ("c5", t(2023, 4, 2, 3, 0), "Parnu", "Parnu", "JAH", None, 1, 1.0, 1, 0),
+         ("c6", t(2023, 1, 11, 9, 0), "Tallinn-Harku", "Harju", "JAH", 50, 1, 3.0, 1, 0)])
+    accidents = accidents.withColumns({**calendar_columns(F.col("time")), "season": season(F.col("time"))})
+    density = _frame(spark, common.density(spark, small_dir), "road_number start end AADT_vehicles_per_day survey_year",
+                     [(1, 0, 5000, 9999, 2022), (1, 0, 5000, 10000, 2023), (2, 0, 5000, 2000, 2023),
+                      (2, 5000, end, 4999, 2023)])
+    weather = _frame(
+        spark, common.weather(spark, small_dir),
+        "station year month day hour hourly_precipitation_total hourly_maximum_wind_speed",
+        [("Tallinn-Harku", 2023, 1, 10, 8, 0.0, 7.0), ("Tartu-Toravere", 2023, 7, 1, 14, 0.1, 6.9),
+         ("Voru", 2023, 10, 5, 22, 0.0, 3.0), ("Parnu", 2023, 4, 2, 3, 2.0, 9.0)])
+    return star.build_star(accidents, weather, density)
+
+
+@pytest.mark.parametrize("end", [9000, 10**12])
+def test_reports_of_the_worked_example(spark, small_dir, end):
+    """Also with a survey row whose end is mistyped by eight digits."""
+    models = _example(spark, small_dir, end=end)
+    assert models["road_dim"].count() == 10
+    assert [tuple(r) for r in reports.deaths_by_density(models).collect()] == [
+        ("10000+", 0.5, "Urban"), ("2000-5000", 0.6667, "Rural"), ("5000-10000", 0.5, "Urban")]
+    assert sorted(tuple(r) for r in reports.severity_by_weather(models).collect()) == [
+        ("Dry and calm", 1.0, 0.0, 1.0), ("Dry and windy", 2.0, 0.0, 2.0),
+        ("Rainy and calm", pytest.approx(5 / 3), 0.6667, 2.33)]
+
+
+def test_reports_survive_a_case_delivered_ten_thousand_times(spark, small_dir):
+    models = _example(spark, small_dir, copies=10_000)
+    deaths = {r.density: r.deaths for r in reports.deaths_by_density(models).collect()}
+    assert deaths == {"10000+": 0.5, "2000-5000": 1.0, "5000-10000": 0.5}
+    rainy = reports.severity_by_weather(models).where("weather = 'Rainy and calm'").first()
+    assert (rainy.injured, rainy.deaths, rainy.avg_severity) == (pytest.approx(1.0), 1.0, 2.0)

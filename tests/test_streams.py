@@ -74,11 +74,11 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir):
     schema = files[0].schema
 
     def run() -> None:
-        incremental.ingest_new_files(spark, landing, f"{name}-*.parquet", schema,
+        incremental.ingest_new_files(spark, f"{landing}/{name}-*.parquet", schema,
                                      ingest.ingest_weather, f"{out}/lake", f"{out}/ckpt",
                                      partition_by=("year",), files_per_batch=1)
         upsert.upsert_stream(ingest.ingest_weather_versions(incremental.delivery_stream(
-            spark, landing, f"{name}-*.parquet", schema, 1)), f"{out}/upsert", f"{out}/ckpt2",
+            spark, f"{landing}/{name}-*.parquet", schema, 1)), f"{out}/upsert", f"{out}/ckpt2",
             ["station", "year", "month", "day", "hour"], "loaded_at", "year")
 
     _land(files, landing, name, 2)
@@ -100,8 +100,7 @@ def test_daily_counts_survive_restart(spark, odd_dir):
     schema = files[0].schema
 
     def run() -> None:
-        daily.run_daily_counts(incremental.delivery_stream(spark, landing, f"{name}-*.parquet",
-                                                           schema, 1),
+        daily.run_daily_counts(incremental.delivery_stream(spark, f"{landing}/{name}-*.parquet", schema, 1),
                                f"{out}/daily", f"{out}/ckpt")
 
     _land(files, landing, name, 1)
@@ -110,3 +109,15 @@ def test_daily_counts_survive_restart(spark, odd_dir):
     run()
     got = daily.current_daily_counts(spark, f"{out}/daily")
     assert_same_rows(got, duck_for(odd_dir).execute(sql.DAILY_ACCIDENTS_STREAM_SQL).df())
+
+
+def test_tables_of_several_part_files(spark, small_dir):
+    """The same rows come out whether a table is one file or a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("weather_hours", "traffic_counts", "crash_records"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.incremental_ingest_weather, jobs.incremental_ingest_density, jobs.daily_accidents_stream):
+        one, many = job(spark, small_dir), job(spark, folder)
+        assert one.count() > 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    assert jobs.upsert_weather_hours(spark, folder).count() == jobs.upsert_weather_hours(spark, small_dir).count()
