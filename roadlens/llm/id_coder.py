@@ -136,7 +136,7 @@ def decode_blocks(blocks: list[bytes], sums: list[int], count: int) -> np.ndarra
     for step in range(steps):
         guesses, ends = model.guess()
         unit = width >> np.uint64(_TOTAL_BITS)
-        part = np.minimum((code - low) // unit, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int64)
+        part = np.minimum((code - low) // np.maximum(unit, np.uint64(1)), np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int64)
         each = ((1 << _TOTAL_BITS) - ends[2]) >> 16
         now = np.clip((part - ends[2]) // each, 0, MOST_ID)
         start, parts = ends[2] + now * each, each
@@ -146,7 +146,8 @@ def decode_blocks(blocks: list[bytes], sums: list[int], count: int) -> np.ndarra
         low += start.astype(np.uint64) * unit
         width = parts.astype(np.uint64) * unit
         for due in _settle(low, width):
-            code[due] = ((code[due] << _WORD) & _LOW_BITS) | words[due, used[due]]
+            # A damaged block may ask for more words than it has.
+            code[due] = ((code[due] << _WORD) & _LOW_BITS) | words[due, np.minimum(used[due], words.shape[1] - 1)]
             used[due] += 1
         model.learn(now)
         columns[step] = now
