@@ -9,7 +9,9 @@ Two exact strategies, chosen by the size of the site table:
   looks only at the 3×3 cells around its own. Any site outside that block is at least the
   metric's ``reach(w)`` away, so a point whose best candidate is within reach is final; the
   others repeat with cells twice as wide. Every round is an equi-join on the cell key, so the
-  work stays proportional to the candidates near each point. Longitudes do not wrap at ±180°.
+  work stays proportional to the candidates near each point.
+
+Great-circle distance crosses the ±180° meridian in both strategies; raw degrees do not.
 
 Ties go to the lowest site ordinal in both strategies.
 """
@@ -39,6 +41,7 @@ class Metric:
     distance: Callable[[Column, Column, Column, Column], Column]
     sql: str
     reach: Callable[[Column, float], Column]
+    wraps: bool = False  # whether longitudes 360 degrees apart are one place
 
 
 def _degree_reach(lat: Column, width: float) -> Column:
@@ -64,7 +67,7 @@ HAVERSINE = Metric(
     "(" + repr(2 * EARTH_RADIUS_KM) + "D * asin(sqrt(least(1.0D, "
     "pow(sin((radians({site_lat}) - radians({lat})) / 2), 2.0D) + cos(radians({lat})) "
     "* cos(radians({site_lat})) * pow(sin((radians({site_lon}) - radians({lon})) / 2), 2.0D)))))",
-    _haversine_reach)
+    _haversine_reach, wraps=True)
 
 
 def _sql_text(value: str) -> str:
@@ -109,9 +112,12 @@ def _grid_nearest(points: DataFrame, sites: DataFrame, lat: str, lon: str, metri
     width = cell_deg
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     for round_no in range(max_rounds):
-        site_cells = sites.select(
+        # A site that wraps is found from either side of the meridian.
+        turns = F.array(*[F.lit(360.0 * k) for k in ((-1, 0, 1) if metric.wraps else (0,))])
+        site_cells = (sites.withColumn("turn", F.explode(turns)).select(
             "ordinal", "station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-            F.floor(F.col("lat") / width).alias("cy"), F.floor(F.col("lon") / width).alias("cx"))
+            F.floor(F.col("lat") / width).alias("cy"),
+            F.floor((F.col("lon") + F.col("turn")) / width).alias("cx")).distinct())
         probe = (pending
                  .withColumn("oy", F.explode(offsets))
                  .withColumn("ox", F.explode(offsets))

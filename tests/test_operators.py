@@ -3,13 +3,16 @@ latest version per key; and the shape of the plans at scale."""
 
 from __future__ import annotations
 
+import io
 import math
 import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import intervals, nearest, versions
+from roadlens.sources import workbooks
 
 
 def _brute_nearest(points, sites, metric):
@@ -120,3 +123,23 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = reports.year_options(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema: ")[1].split(">")[0]
     assert "address" not in read_schema and "time" in read_schema
+
+
+@pytest.mark.parametrize("limit", [2048, 0], ids=["inline", "grid"])
+def test_great_circle_crosses_the_date_line(spark, limit):
+    sites = spark.createDataFrame([(0, "west", 10.0, -179.5), (1, "east", 10.0, 170.0)],
+                                  "ordinal long, station string, lat double, lon double")
+    points = spark.createDataFrame([(10.0, 179.8), (10.0, -179.9)], "lat double, lon double")
+    found = nearest.nearest_site(points, sites, nearest.HAVERSINE, inline_limit=limit)
+    assert [r.nearest_station for r in found.collect()] == ["west", "west"]
+
+
+def test_sheet_rows_without_numbers_follow_each_other():
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as archive:
+        archive.writestr("xl/worksheets/sheet1.xml", (
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+            '<row><c t="inlineStr"><is><t>Name</t></is></c></row><row><c><v>1</v></c></row><row r="5"><c><v>2</v></c></row>'
+            "<row><c><v>3</v></c></row></sheetData></worksheet>"))
+    assert [(n, cells) for n, cells in workbooks.sheet_rows(book.getvalue())] == [
+        (1, {0: "Name"}), (2, {0: "1"}), (5, {0: "2"}), (6, {0: "3"})]

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from roadlens.jobs import analytics as jobs
 from roadlens.plans import analytics_sql as sql
 from roadlens.plans import segments
 
-from .conftest import assert_same_rows, duck_for
+from .conftest import assert_same_rows, data_root, duck_for
 
 
 def test_wind_quantiles_within_rank_error(spark, odd_dir):
@@ -30,7 +32,9 @@ def test_wind_quantiles_within_rank_error(spark, odd_dir):
             assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
 
 
-def test_distinct_cases_estimate_within_bounds(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_distinct_cases_estimate_within_bounds(spark, scale):
+    small_dir = str(data_root() / scale)
     got = {(r.county_key, r.year): r.est_cases
            for r in jobs.approx_distinct_cases_by_county(spark, small_dir).collect()}
     exact = duck_for(small_dir).execute(f"""
