@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.jobs import common
+from roadlens.plans import deliveries as deliveries_plans
 from roadlens.plans import governance, ingest, quality, reports, warehouse
 from roadlens.session import job_dir, new_build_id
 from roadlens.sources import register
@@ -154,3 +155,36 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_register_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed crash records of the delivered register export files, ready for the accident load."""
     return register.read_exports(read_table(spark, data_dir, "register_exports"))
+
+
+# The feeds as two deliveries: what had arrived when this year began, and all the rest.
+FIRST_DELIVERY_BEFORE = 2018
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two deliveries into the lake, build the warehouse after each, and answer both dashboard
+    reports from the latest completed build. The second delivery brings the register exports too."""
+    root = job_dir(spark, data_dir, "delivered")
+    crashes, exports = common.crashes(spark, data_dir), read_register_csv(spark, data_dir)
+    hours, counts = common.weather_rows(spark, data_dir), common.traffic_rows(spark, data_dir)
+    loaded = F.coalesce(F.year("loaded_at") < FIRST_DELIVERY_BEFORE, F.lit(False))
+    surveyed = F.coalesce(F.col("survey_year") < FIRST_DELIVERY_BEFORE, F.lit(False))
+    deliveries = {"first": (crashes.where(loaded), hours.where(loaded), counts.where(surveyed)),
+                  "second": (crashes.where(~loaded).unionByName(exports), hours.where(~loaded), counts.where(~surveyed))}
+    answers, done = [], []
+    for number, (delivery, (crash_rows, hour_rows, count_rows)) in enumerate(deliveries.items(), 1):
+        deliveries_plans.load_delivery(spark, root, delivery, {
+            "accidents": ingest.ingest_accidents(crash_rows, common.stations(spark, data_dir)),
+            "weather": ingest.ingest_weather(hour_rows), "density": ingest.ingest_density(count_rows)})
+        done.append(delivery)
+        build_id = new_build_id()
+        warehouse.build_from(spark, deliveries_plans.read_lake(spark, root, done), root, build_id)
+        warehouse.mark_complete(spark, root, build_id)
+        star = warehouse.current_star(spark, root)
+        for name, report in (("density", reports.deaths_by_density(star)), ("weather", reports.severity_by_weather(star))):
+            answers.append(report.withColumns({"build": F.lit(number), "report": F.lit(name)}))
+    columns = {"density": "string", "urban": "string", "weather": "string", "injured": "double", "deaths": "double",
+               "avg_severity": "double"}
+    rows = [a.select("build", "report", *[F.col(c) if c in a.columns else F.lit(None).cast(kind).alias(c)
+                                          for c, kind in columns.items()]) for a in answers]
+    return rows[0].unionAll(rows[1]).unionAll(rows[2]).unionAll(rows[3])

@@ -94,7 +94,11 @@ def read_lake(spark: SparkSession, root: str, load_id: str) -> dict[str, DataFra
 def build_warehouse(spark: SparkSession, root: str, load_id: str, build_id: str) -> dict[str, str]:
     """Build the seven models from one lake load under a fresh build folder. Returns the table
     paths; the caller marks the build complete once everything it needs is written."""
-    lake = read_lake(spark, root, load_id)
+    return build_from(spark, read_lake(spark, root, load_id), root, build_id)
+
+
+def build_from(spark: SparkSession, lake: dict[str, DataFrame], root: str, build_id: str) -> dict[str, str]:
+    """Build the seven models from the given lake tables under a fresh build folder."""
     models = star.build_star(lake["accidents"], lake["weather"], lake["density"])
     build_root = f"{root}/warehouse/builds/{build_id}"
     paths = {name: f"{build_root}/{name}" for name in star.STAR_TABLES}
@@ -113,6 +117,14 @@ def current_build(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star tables of the latest completed build."""
+    build_id = current_build(spark, root)
+    if build_id is None:
+        raise RuntimeError(f"no completed build under {root}")
+    return read_star(spark, {name: f"{root}/warehouse/builds/{build_id}/{name}" for name in star.STAR_TABLES})
+
+
 def read_star(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 

@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.jobs import common
 from roadlens.jobs import warehouse as jobs
+from roadlens.plans import ingest, reports, star
 from roadlens.plans import warehouse_sql as sql
 from roadlens.plans.star import ACCIDENT_FACT_SQL
 
@@ -79,3 +81,19 @@ def test_built_tables_match_the_models(spark, odd_dir):
     parity = jobs.masked_report_parity(spark, odd_dir)
     assert parity.count() > 0 and parity.where("NOT equal").count() == 0
     assert dict(jobs.refresh_report_summary(spark, odd_dir).dtypes)["row_count"] == "bigint"
+
+
+def test_incremental_refresh_equals_one_load_and_reruns_alike(spark, small_dir):
+    def rows() -> list:
+        return sorted((tuple(r) for r in jobs.incremental_warehouse_refresh(spark, small_dir).collect()), key=str)
+
+    first = rows()
+    assert rows() == first
+    crashes = common.crashes(spark, small_dir).unionByName(jobs.read_register_csv(spark, small_dir))
+    whole = star.build_star(ingest.ingest_accidents(crashes, common.stations(spark, small_dir)),
+                            common.weather(spark, small_dir), common.density(spark, small_dir))
+    want = [(2, "density", r.density, r.urban, None, None, r.deaths, None) for r in reports.deaths_by_density(whole).collect()]
+    want += [(2, "weather", None, None, r.weather, r.injured, r.deaths, r.avg_severity)
+             for r in reports.severity_by_weather(whole).collect()]
+    assert [r for r in first if r[0] == 2] == sorted(want, key=str)
+    assert any(r[0] == 1 for r in first)
