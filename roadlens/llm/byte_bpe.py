@@ -2,16 +2,18 @@
 
 Documents are taken in blocks of bounded size. A block numbers its distinct pre-tokens and keeps
 its texts as sequences of these numbers, that is, by position. The distinct words of all blocks
-meet by a shuffle on the word, where each is merged into token ids once, whatever the number of
-blocks that hold it. The ids return to the blocks, which put their documents together again.
+meet by a shuffle on the word's hash, where each is merged into token ids once, whatever the number
+of blocks that hold it. The ids return to the blocks, which put their documents together again.
 Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from roadlens.llm.tokens import Numbering, parts_of
 
 # How these vocabularies split a text before any merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20  # of text in a block; one longer text is a block of its own
+BLOCK_BYTES = 32 << 20  # of text in a block; one longer text is a block of its own
+MOST_WORDS = 1_000_000  # encoded words that a task remembers
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -91,13 +94,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
         yield number, block
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, block in _blocks(batches):
-        words = pa.array(block.words, pa.string())
-        size = len(words)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(size, number, np.int64)), pa.array(np.arange(size, dtype=np.int32)), words],
-            ["block", "place", "word"])
+def _block_words(buckets: int):
+    """The distinct words of every block, one row for each bucket of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in _blocks(batches):
+            bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in block.words), np.int32, len(block.words))
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            words = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(block.words, pa.string()).take(pa.array(order)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, number, np.int64)),
+                 pa.array([_planes(order[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
+                 words.cast(pa.list_(pa.string()))], ["bucket", "block", "places", "words"])
+
+    return run
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -123,19 +134,32 @@ def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by word; a word cut by a batch border is encoded once more.
+        # All rows of a bucket come to one task, so it encodes each of their words once.
+        known: dict[str, np.ndarray] = {}
+        encode_word = _encoding(shared.value).encode_ordinary
         for batch in batches:
-            runs = pc.run_end_encode(batch.column("word"))
-            ids = [np.array(x, "<u4").tobytes() for x in
-                   (_encoding(shared.value).encode_ordinary(w) for w in runs.values.to_pylist())]
-            counts = np.diff(np.concatenate([[0], runs.run_ends.to_numpy()]))
-            found = pa.array(ids, pa.binary()).take(pa.array(np.repeat(np.arange(len(ids)), counts)))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), found],
-                                             ["block", "place", "ids"])
-
-    words = (docs.select("text").mapInArrow(_block_words, "block bigint, place int, word string")
-             .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode_words, "block bigint, place int, ids binary"))
+            for row in range(batch.num_rows):
+                if len(known) > MOST_WORDS:
+                    known.clear()
+                ids = []
+                for word in batch.column("words")[row].values.to_pylist():
+                    found = known.get(word)
+                    if found is None:
+                        found = known[word] = encode_word(word)
+                    ids.append(found)
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(row, 1), batch.column("places").slice(row, 1),
+                     pa.array([len(ids)], pa.int64()), pa.array([_planes(lengths)], pa.binary()),
+                     pa.array([len(flat)], pa.int64()), pa.array([_planes(flat)], pa.binary())],
+                    ["block", "places", "n_words", "lengths", "n_ids", "ids"])
+
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = (docs.select("text")
+             .mapInArrow(_block_words(buckets), "bucket int, block bigint, places binary, words array<string>")
+             .repartition("bucket")
+             .mapInArrow(encode_words, "block bigint, places binary, n_words bigint, lengths binary, n_ids bigint, ids binary"))
 
     def block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _blocks(batches):
@@ -150,11 +174,12 @@ def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
     texts = docs.mapInArrow(block_texts, columns + "_block bigint, _size bigint, _words binary")
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        places = np.argsort(words.column("place").to_numpy())
-        parts = words.column("ids").combine_chunks()
-        parts = (parts.combine_chunks() if isinstance(parts, pa.ChunkedArray) else parts).take(pa.array(places))
-        offsets = np.frombuffer(parts.buffers()[1], np.int32)[:len(parts) + 1].astype(np.int64) // 4
-        flat, lengths = np.frombuffer(parts.buffers()[2] or b"", "<u4"), np.diff(offsets)
+        rows = words.to_pylist()
+        places = np.concatenate([_numbers(r["places"], r["n_words"]) for r in rows])
+        lengths = np.concatenate([_numbers(r["lengths"], r["n_words"]) for r in rows]).astype(np.int64)
+        flat = np.concatenate([_numbers(r["ids"], r["n_ids"]) for r in rows])
+        order = np.argsort(places)
+        offsets, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
         ids = []
         for planes, size in zip(texts.column("_words").to_pylist(), texts.column("_size").to_pylist()):
             used = _numbers(planes, size)

@@ -31,14 +31,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").filter(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit(docs, labels)
     marked = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "text")
-    return toxicity.score(marked, model)
+    return toxicity.score(marked, model).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether it is kept: it must pass the fixed rules
     and lie among the others of its language and source."""
     docs = documents(spark, data_dir).select("doc_id", "lang", "source", "text")
-    counted = stored(quality.count_words(docs), "quality-counts")
+    counted = stored(quality.count_words(docs).drop("text"), "quality-counts")
     return quality.reject_outliers(counted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")

@@ -14,7 +14,6 @@ bin, however many documents a source has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -106,29 +105,24 @@ def _repeats(keys: np.ndarray, texts: np.ndarray, later_only: bool) -> np.ndarra
     return out
 
 
-def count_words(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """``docs`` with its counts, without ``text`` unless asked to keep it: words are runs of characters other than
-    ASCII white space.
+def count_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with its counts: words are runs of characters other than ASCII white space.
 
     n_words; word_chars: code points in words; n_symbols: characters of ``#*$%&|<>``; n_lines:
     lines with a word; n_dup_lines: those equal to an earlier line; n_repeat_words: words inside
     any three-word window that the text holds at least twice; n_capitals, n_marks: A-Z, and
     punctuation unusual in prose. NULL and empty texts count zero everywhere. Columns of these
-    names are replaced; all others pass through.
+    names are replaced.
     """
-    kept = [f for f in docs.schema.fields if f.name not in COUNTS and (keep_text or f.name != "text")]
-    names = [f.name for f in kept]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                counts = text_counts(piece.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(c) for c in names] + [pa.array(counts[c], pa.int64()) for c in COUNTS],
-                    names=[*names, *COUNTS])
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{c} bigint" for c in COUNTS])
-    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
+
+    @F.arrow_udf(", ".join(f"{c} bigint" for c in COUNTS))
+    def counts(column: pa.Array) -> pa.Array:
+        found = [text_counts(piece.column("text")) for piece in pieces(pa.RecordBatch.from_arrays([column], ["text"]))]
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([f[c] for f in found] or [np.zeros(0)]), pa.int64()) for c in COUNTS], list(COUNTS))
+
+    counted = docs.drop(*COUNTS)
+    return counted.withColumn("_counts", counts("text")).select(*counted.columns, "_counts.*")
 
 
 def base_failed(least_words: int = 50) -> Column:

@@ -159,22 +159,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score(docs: DataFrame, model: Model, keep_text: bool = False) -> DataFrame:
-    """``docs``, without ``text`` unless asked to keep it, with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
-    NULL and empty texts get the score of a text without words. Columns of these names are
-    replaced."""
-    dropped = {"score", "predicted"} | (set() if keep_text else {"text"})
-    kept = [f for f in docs.schema.fields if f.name not in dropped]
-    names = [f.name for f in kept]
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on). NULL and empty texts get
+    the score of a text without words. Columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                scores = shared.value.scores(Texts.of(piece.column("text"), lower=True))
-                yield pa.RecordBatch.from_arrays(
-                    [*(piece.column(c) for c in names), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                    names=[*names, "score", "predicted"])
+    @F.arrow_udf("double")
+    def scores(column: pa.Array) -> pa.Array:
+        found = [shared.value.scores(Texts.of(piece.column("text"), lower=True))
+                 for piece in pieces(pa.RecordBatch.from_arrays([column], ["text"]))]
+        return pa.array(np.concatenate(found or [np.zeros(0)]))
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "score double, predicted int"])
-    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)
+    return docs.withColumn("score", scores("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
