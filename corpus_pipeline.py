@@ -23,12 +23,12 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those that a model trained on the labelled ones finds toxic."""
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model, keep_text=True).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return toxicity.score(docs, model).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and lie among others of their language and source."""
-    counted = stored(quality.count_words(docs, keep_text=True), "pipeline-counts")
+    counted = stored(quality.count_words(docs), "pipeline-counts")
     return quality.reject_outliers(counted, least_words=5).filter("kept").select(docs.columns)
 
 
