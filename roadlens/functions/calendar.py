@@ -25,10 +25,11 @@ SEASON_STARTS = {(3, 20): "Spring", (6, 22): "Summer", (9, 24): "Fall", (12, 21)
 def season(ts: Column) -> Column:
     """The season of a date by ``SEASON_STARTS``. A missing time is labelled Spring, so that such
     rows still carry a season."""
-    day = F.struct(F.month(ts), F.dayofmonth(ts))
-    begun = F.filter(F.array(*[F.struct(F.struct(F.lit(m), F.lit(d)).alias("start"), F.lit(name).alias("name"))
-                               for (m, d), name in SEASON_STARTS.items()]), lambda s: s["start"] <= day)
-    return F.when(ts.isNull(), "Spring").otherwise(F.coalesce(F.get(begun, F.size(begun) - 1)["name"], F.lit("Winter")))
+    day = F.month(ts) * 100 + F.dayofmonth(ts)
+    name = F.lit("Winter")
+    for (month, first), begun in SEASON_STARTS.items():
+        name = F.when(day >= 100 * month + first, begun).otherwise(name)
+    return F.when(ts.isNull(), "Spring").otherwise(name)
 
 
 def calendar_columns(ts: Column) -> dict[str, Column]:
