@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadlens.llm.text import pieces, ragged_take
 from roadlens.llm.tokens import Numbering, parts_of
@@ -33,7 +32,7 @@ MOST_WORDS = 1_000_000  # encoded words that a task remembers
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: a base64 token and its rank on each line."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) }
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
 
 
 @lru_cache(maxsize=1)

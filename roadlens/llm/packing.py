@@ -20,7 +20,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadlens.llm.store import stored
 from roadlens.llm.text import pieces

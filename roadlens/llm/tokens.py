@@ -18,8 +18,8 @@ import numpy as np
 from roadlens.llm.text import ragged_take
 
 # Distinct parts, and pieces of parts, remembered before a table starts anew; bounds a task's memory.
-MOST_PARTS = 500_000
-MOST_PIECES = 1_000_000
+MOST_PARTS = 400_000
+MOST_PIECES = 800_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
