@@ -77,6 +77,37 @@ def test_repeated_passages_go_and_offsets_fit(spark, odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def plain_repeats(rows: list[tuple], least: int) -> dict[int, list[bool]]:
+    """For each word whether it lies in a run of ``least`` words that an earlier place holds."""
+    seen, out = set(), {}
+    for doc_id, text in sorted(rows):
+        words = WORD.findall(text.lower())
+        out[doc_id] = [False] * len(words)
+        for i in range(len(words) - least + 1):
+            run = tuple(words[i:i + least])
+            if run in seen:
+                out[doc_id][i:i + least] = [True] * least
+            seen.add(run)
+    return out
+
+
+def test_passages_go_whole_wherever_they_begin(spark):
+    rng = random.Random(5)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" + rng.choice(["", "", "", "", ".", ","]) for _ in range(n)]
+    rows = []
+    for i in range(150):  # made-up texts; later ones quote the first of each pair from inside its sentences
+        source, size = fresh(150), rng.randrange(15, 90)
+        start = rng.randrange(150 - size)
+        rows.append((i, " ".join(source)))
+        rows.append((1000 + i, " ".join(fresh(rng.randrange(40)) + source[start:start + size] + fresh(rng.randrange(40)))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts, expected = dict(rows), plain_repeats(rows, 20)
+    for row in remove_repeated_passages(docs).collect():
+        words = WORD.finditer(texts[row.doc_id])
+        got = [any(span.start <= word.start() < span.end for span in row.removed) for word in words]
+        assert got == expected[row.doc_id], row.doc_id
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd_docs):
     words = [f"w{i}" for i in range(300)]
     a = " ".join(words)
