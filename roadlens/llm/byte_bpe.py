@@ -155,8 +155,8 @@ def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
                     ["block", "places", "n_words", "lengths", "n_ids", "ids"])
 
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = (docs.select("text")
-             .mapInArrow(_block_words(buckets), "bucket int, block bigint, places binary, words array<string>")
+    # Both passes take all columns: Arrow batches end by the size of all that is passed, and blocks follow them.
+    words = (docs.mapInArrow(_block_words(buckets), "bucket int, block bigint, places binary, words array<string>")
              .repartition("bucket")
              .mapInArrow(encode_words, "block bigint, places binary, n_words bigint, lengths binary, n_ids bigint, ids binary"))
 

@@ -37,6 +37,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes(odd_docs, no_docs, odd_rows):
     assert byte_bpe.decode(byte_bpe.encode(no_docs, ranks), ranks).count() == 0
 
 
+def test_long_texts_beside_wide_columns_decode(spark):
+    ranks = tokenizer_file(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    # Made-up texts, more than a block in one partition, in Arrow batches that end by their size.
+    docs = spark.range(0, 3000, 1, 1).selectExpr("repeat(concat('w', id, ' '), 4000) AS text", "repeat('n', 9000) AS note")
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(3 << 20))
+    try:
+        rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+        got = sorted(r.d for r in rows.selectExpr("sha2(decoded, 256) AS d").collect())
+        assert got == sorted(r.d for r in docs.selectExpr("sha2(CAST(text AS binary), 256) AS d").collect())
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_packed_runs_rebuild_every_document(odd_docs, no_docs, odd_rows):
     tokenizer = tokenizer_file(os.path.join(FOLDER, "word_bpe_49k.json"))
     runs = packing.pack(odd_docs.select("doc_id", "text", "n_chars"), tokenizer, END, size=512).toPandas()
