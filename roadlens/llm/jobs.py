@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, id_files, jaccard, packing, passages, quality, toxicity
+from roadlens.llm import (byte_bpe, compression_quality, id_files, jaccard, packing, passages, quality, term_search,
+                          toxicity)
 from roadlens.llm.store import fresh_path, stored
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
@@ -79,3 +80,17 @@ def id_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     id_files.write_ids(documents(spark, data_dir), tokenizer_file(tokenizer_path("byte_bpe_50k.json")), END_OF_DOCUMENT, path)
     return id_files.read_ids(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    return term_search.search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the quarter marked ``held_out``."""
+    docs = documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").filter(~compression_quality.held_out(F.col("doc_id")))
+    model = compression_quality.fit(docs, labels)
+    marked = docs.select("doc_id", compression_quality.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return compression_quality.score(marked, model).drop("text")
