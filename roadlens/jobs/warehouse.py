@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.jobs import common
-from roadlens.plans import deliveries as deliveries_plans
-from roadlens.plans import governance, ingest, quality, reports, warehouse
+from roadlens.plans import deliveries, governance, ingest, quality, reports, warehouse
 from roadlens.session import job_dir, new_build_id
 from roadlens.sources import register
-from roadlens.sources.tables import read_table
+from roadlens.sources.tables import (CRASH_RECORDS, DELIVERED_FILE, REGISTER_EXPORTS, TRAFFIC_COUNTS, WEATHER_HOURS,
+                                     read_table, spread, table_path, with_file)
+from roadlens.sources.workbooks import scan_files
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
@@ -154,31 +155,44 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_register_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed crash records of the delivered register export files, ready for the accident load."""
-    return register.read_exports(read_table(spark, data_dir, "register_exports"))
+    return register.read_exports(read_table(spark, data_dir, REGISTER_EXPORTS))
 
 
-# The feeds as two deliveries: what had arrived when this year began, and all the rest.
+# The tables as two deliveries: what had arrived when this year began, and all the rest.
 FIRST_DELIVERY_BEFORE = 2018
 
 
+def _load_delivery(spark: SparkSession, data_dir: str, root: str, first: bool) -> str:
+    """Add what is new in one of the two deliveries to the lake under ``root``; returns its name."""
+    delivery = "first" if first else "second"
+    early = {name: F.coalesce(before < FIRST_DELIVERY_BEFORE, F.lit(False))
+             for name, before in ((CRASH_RECORDS, F.year("loaded_at")), (WEATHER_HOURS, F.year("loaded_at")),
+                                  (TRAFFIC_COUNTS, F.col("survey_year")), (REGISTER_EXPORTS, F.lit(None)))}
+    stations = common.stations(spark, data_dir)
+    feeds = [(CRASH_RECORDS, "accidents", lambda rows: ingest.ingest_accidents(spread(rows), stations), ()),
+             (REGISTER_EXPORTS, "accidents", lambda rows: ingest.ingest_accidents(register.read_exports(rows), stations), ()),
+             (WEATHER_HOURS, "weather", ingest.ingest_weather, ("year",)),
+             (TRAFFIC_COUNTS, "density", ingest.ingest_density, ())]
+    for name, table, transform, partition_by in feeds:
+        rows = with_file(read_table(spark, data_dir, name)).where(early[name] if first else ~early[name])
+        deliveries.load_new_files(
+            spark, root, table, deliveries.stored_files(spark, table_path(data_dir, name)),
+            lambda files: transform(rows.where(F.col(DELIVERED_FILE).isin(files))), delivery, partition_by)
+    return delivery
+
+
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two deliveries into the lake, build the warehouse after each, and answer both dashboard
-    reports from the latest completed build. The second delivery brings the register exports too."""
-    root = job_dir(spark, data_dir, "delivered")
-    crashes, exports = common.crashes(spark, data_dir), read_register_csv(spark, data_dir)
-    hours, counts = common.weather_rows(spark, data_dir), common.traffic_rows(spark, data_dir)
-    loaded = F.coalesce(F.year("loaded_at") < FIRST_DELIVERY_BEFORE, F.lit(False))
-    surveyed = F.coalesce(F.col("survey_year") < FIRST_DELIVERY_BEFORE, F.lit(False))
-    deliveries = {"first": (crashes.where(loaded), hours.where(loaded), counts.where(surveyed)),
-                  "second": (crashes.where(~loaded).unionByName(exports), hours.where(~loaded), counts.where(~surveyed))}
+    reports from the latest completed build. The second delivery brings the register exports too.
+
+    The lake stays: a later run loads the files that arrived or changed since, and nothing twice.
+    """
+    root = job_dir(spark, data_dir, "delivered", "by-file")
     answers, done = [], []
-    for number, (delivery, (crash_rows, hour_rows, count_rows)) in enumerate(deliveries.items(), 1):
-        deliveries_plans.load_delivery(spark, root, delivery, {
-            "accidents": ingest.ingest_accidents(crash_rows, common.stations(spark, data_dir)),
-            "weather": ingest.ingest_weather(hour_rows), "density": ingest.ingest_density(count_rows)})
-        done.append(delivery)
+    for number, first in enumerate((True, False), 1):
+        done.append(_load_delivery(spark, data_dir, root, first))
         build_id = new_build_id()
-        warehouse.build_from(spark, deliveries_plans.read_lake(spark, root, done), root, build_id)
+        warehouse.build_from(spark, deliveries.read_lake(spark, root, done), root, build_id)
         warehouse.mark_complete(spark, root, build_id)
         star = warehouse.current_star(spark, root)
         for name, report in (("density", reports.deaths_by_density(star)), ("weather", reports.severity_by_weather(star))):
@@ -188,3 +202,34 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
     rows = [a.select("build", "report", *[F.col(c) if c in a.columns else F.lit(None).cast(kind).alias(c)
                                           for c, kind in columns.items()]) for a in answers]
     return rows[0].unionAll(rows[1]).unionAll(rows[2]).unionAll(rows[3])
+
+
+def load_feeds(spark: SparkSession, landing: str, stations: DataFrame, root: str) -> DataFrame:
+    """Load every source file that has newly arrived: register exports (CSV) from
+    ``landing``/accidents, station workbooks from /weather and zipped survey workbooks from /density,
+    each of them in subfolders of any name.
+
+    Returns, for each feed, the files and lake rows added and the lake's rows after it. The lake
+    under ``root`` is the one that ``deliveries.read_lake`` hands to the warehouse build.
+    """
+    def accidents(files: DataFrame) -> DataFrame:
+        texts = files.select(F.col("content").cast("string").alias("content"),
+                             F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"), DELIVERED_FILE)
+        return ingest.ingest_accidents(register.read_exports(texts), stations)
+
+    feeds = {"accidents": (".csv", accidents, ()),
+             "weather": (".xlsx", lambda files: ingest.ingest_weather(register.weather_rows(files)), ("year",)),
+             "density": (".zip", lambda files: ingest.ingest_density(register.density_rows(files)), ())}
+
+    def lake_rows() -> dict[str, int]:
+        return {name: table.count() for name, table in deliveries.read_lake(spark, root).items()}
+
+    before = lake_rows()
+    taken = {name: deliveries.load_new_files(
+        spark, root, name, deliveries.stored_files(spark, f"{landing}/{name}/*", suffix),
+        lambda files: read(scan_files(spark, f"{landing}/{name}/*", suffix).where(F.col(DELIVERED_FILE).isin(files))),
+        partition_by=partition_by) for name, (suffix, read, partition_by) in feeds.items()}
+    after = lake_rows()
+    return spark.createDataFrame(
+        [(name, taken[name], after.get(name, 0) - before.get(name, 0), after.get(name, 0)) for name in feeds],
+        "feed string, files bigint, rows bigint, lake_rows bigint")

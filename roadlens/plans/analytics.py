@@ -137,14 +137,14 @@ def commune_county_consistency(accidents: DataFrame) -> DataFrame:
 def late_arrivals_by_load_month(crashes: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     loaded = F.col("loaded_at").cast("timestamp_ntz")
     ts = parse_register_time(F.col("time"))
-    lag_s = F.timestamp_diff("SECOND", F.col("_ts"), F.col("_loaded"))
+    lag, day = F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("_loaded")), 86_400_000_000
     return (crashes.select(F.to_date(F.date_trunc("month", loaded)).alias("load_month"),
                            ts.alias("_ts"), loaded.alias("_loaded"))
             .groupBy("load_month")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("_ts").alias("parsed_rows"),
-                 F.count_if(lag_s > late_days * 86400).cast("long").alias("late_rows"),
-                 F.max(F.floor(lag_s / F.lit(86400))).cast("long").alias("max_lag_days")))
+                 F.count_if(lag > late_days * day).cast("long").alias("late_rows"),
+                 F.max(F.floor(lag / F.lit(day))).cast("long").alias("max_lag_days")))
 
 
 def approx_distinct_cases_by_county(crashes: DataFrame, sketch_bits: int = 14) -> DataFrame:

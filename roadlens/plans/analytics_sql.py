@@ -338,11 +338,6 @@ FROM (UNPIVOT (SELECT case_id, num_dead, num_injured, """ + ", ".join(PARTICIPAN
 WHERE flag = '1'
 GROUP BY participant""", CURRENT_ACCIDENTS_CTE)
 
-STATION_DISTANCE_PROFILE_SQL = lake_sql("""
-SELECT station, count(*) AS accidents, avg(km) AS mean_km, max(km) AS max_km,
-       avg(CASE WHEN km > 25.0 THEN 1.0 ELSE 0.0 END) AS share_far
-FROM deg GROUP BY station""", _PAIRS_CTE)
-
 RECORDED_VS_MEASURED_WEATHER_SQL = lake_sql(f"""
 SELECT recorded, measured, count(*) AS accidents,
        count(*) / sum(count(*)) OVER (PARTITION BY recorded) AS share_of_recorded

@@ -20,7 +20,7 @@ from roadlens.functions.geo import grid_to_wgs84, is_located
 from roadlens.functions.labels import nan_to_null, urban_label
 from roadlens.operators.nearest import DEGREES, nearest_site
 from roadlens.sources.tables import (DENSITY_COLUMNS, STATION_COLUMNS, WEATHER_HOURS_COLUMNS,
-                                     WEATHER_MEASURES, check_columns)
+                                     WEATHER_MEASURES, check_columns, file_column)
 
 # Columns ingest adds to each located accident row.
 ACCIDENT_DERIVED = ("nearest_station", "year", "month", "day", "hour", "weekday", "season", "urban")
@@ -63,6 +63,7 @@ def ingest_weather(hours: DataFrame) -> DataFrame:
         "year", "month", "day",
         hour_of_day_fraction(F.col("hour")).alias("hour"),
         *[nan_to_null(F.col(m)).alias(m) for m in WEATHER_MEASURES],
+        *file_column(hours),
     )
 
 
@@ -82,7 +83,7 @@ def ingest_density(counts: DataFrame) -> DataFrame:
     """The five survey columns of every row (repeats and reversed ranges stay); fails when
     one of them is missing."""
     check_columns(counts, DENSITY_COLUMNS, "traffic_counts")
-    return counts.select(*DENSITY_LAKE_COLUMNS)
+    return counts.select(*DENSITY_LAKE_COLUMNS, *file_column(counts))
 
 
 def _sql_number(value: float) -> str:
@@ -134,10 +135,8 @@ SELECT {register_columns},
        CAST(year(g._ts) AS INTEGER) AS year, CAST(month(g._ts) AS INTEGER) AS month,
        CAST(day(g._ts) AS INTEGER) AS day, CAST(hour(g._ts) AS INTEGER) AS hour,
        CAST(isodow(g._ts) - 1 AS INTEGER) AS weekday,
-       CASE WHEN month(g._ts) * 100 + day(g._ts) > 1220 OR month(g._ts) * 100 + day(g._ts) < 320 THEN 'Winter'
-            WHEN month(g._ts) * 100 + day(g._ts) > 923 THEN 'Fall'
-            WHEN month(g._ts) * 100 + day(g._ts) > 621 THEN 'Summer'
-            ELSE 'Spring' END AS season,
+       (SELECT max_by(season, since) FROM (VALUES (0, 'Winter'), (320, 'Spring'), (622, 'Summer'), (924, 'Fall'), (1221, 'Winter'))
+           AS seasons (since, season) WHERE since <= coalesce(month(g._ts) * 100 + day(g._ts), 320)) AS season,
        CASE WHEN g.is_settlement = 'JAH' THEN 'Urban' ELSE 'Rural' END AS urban
 FROM geographic g JOIN nearest n ON g._rid = n._rid
 """

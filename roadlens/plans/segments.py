@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlens.operators.intervals import DEFAULT_BIN_M, bin_width, point_bin, segment_bins
+from roadlens.operators.intervals import DEFAULT_BIN_M, point_bin, segment_bins
 
 SEGMENT_KEY = ("road_number", "start", "end", "AADT_vehicles_per_day", "survey_year")
 
@@ -52,11 +52,11 @@ def density_overlap_check(density: DataFrame, bin_m: int = DEFAULT_BIN_M) -> Dat
     (road, year, bin); a pair is kept only in the bin where the later start falls, so each
     pair appears once without a global deduplication."""
     segs = clean_segments(density)
-    bin_m = bin_width(segs, bin_m=bin_m)
-    a = segment_bins(segs, bin_m=bin_m).select(
+    binned = segment_bins(segs, segs.select("road_number", point_bin(F.col("start"), bin_m)), bin_m=bin_m)
+    a = binned.select(
         "road_number", "survey_year", "_bin", F.col("start").alias("start_a"),
         F.col("end").alias("end_a"), F.col("AADT_vehicles_per_day").alias("aadt_a"))
-    b = segment_bins(segs, bin_m=bin_m).select(
+    b = binned.select(
         "road_number", "survey_year", "_bin", F.col("start").alias("start_b"),
         F.col("end").alias("end_b"), F.col("AADT_vehicles_per_day").alias("aadt_b"))
     # a is the member with the smaller (start, end, AADT), NULL AADT smallest.
@@ -117,14 +117,13 @@ def road_segment_accident_rates(current: DataFrame, density: DataFrame,
     of its survey year whose whole-metre position lies in the closed range. Accidents are first
     counted per (road, year, metre), so a busy spot is one row in the join."""
     segs = clean_segments(density).where(F.col("AADT_vehicles_per_day").isNotNull())
-    bin_m = bin_width(segs, bin_m=bin_m)
     spots = (current.select("road_number", "year",
                             F.round(F.col("road_kilometer") * F.lit(1000)).cast("long").alias("metre"))
              .where(F.col("road_number").isNotNull() & F.col("year").isNotNull()
                     & F.col("metre").isNotNull())
              .groupBy("road_number", "year", "metre").agg(F.count(F.lit(1)).alias("n"))
              .withColumn("_bin", point_bin(F.col("metre"), bin_m)))
-    binned = segment_bins(segs, bin_m=bin_m)
+    binned = segment_bins(segs, spots.select("road_number", "_bin"), bin_m=bin_m)
     cond = ((binned["road_number"] == spots["road_number"]) & (binned["_bin"] == spots["_bin"])
             & (binned["survey_year"] == spots["year"])
             & spots["metre"].between(binned["start"], binned["end"]))

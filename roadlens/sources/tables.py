@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CRASH_RECORDS = "crash_records"
@@ -16,6 +17,10 @@ WEATHER_HOURS = "weather_hours"
 TRAFFIC_COUNTS = "traffic_counts"
 WEATHER_STATIONS = "weather_stations"
 REPORT_SELECTIONS = "report_selections"
+REGISTER_EXPORTS = "register_exports"
+
+# Names the file that a row came from, in tables that keep track of it.
+DELIVERED_FILE = "delivered_file"
 
 # Columns of the weather workbook rows after their headers were mapped, with their types.
 WEATHER_HOURS_COLUMNS = {
@@ -76,6 +81,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def with_file(table: DataFrame) -> DataFrame:
+    """A table just read from storage, with the file of each row."""
+    return table.withColumn(DELIVERED_FILE, F.col("_metadata.file_path"))
+
+
+def file_column(df: DataFrame) -> tuple[str, ...]:
+    """``delivered_file``, if ``df`` keeps track of it."""
+    return (DELIVERED_FILE,) if DELIVERED_FILE in df.columns else ()
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing has been written yet. A table that
     is there but can't be read is an error."""

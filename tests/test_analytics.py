@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens.jobs import analytics as jobs
+from roadlens.plans import analytics as plans
 from roadlens.plans import analytics_sql as sql
 
 from .conftest import assert_same_rows, duck_for
@@ -40,7 +41,6 @@ CASES = [
     (jobs.crash_quarantine, sql.CRASH_QUARANTINE_SQL),
     (jobs.weather_range_violations, sql.WEATHER_RANGE_VIOLATIONS_SQL),
     (jobs.participant_severity, sql.PARTICIPANT_SEVERITY_SQL),
-    (jobs.station_distance_profile, sql.STATION_DISTANCE_PROFILE_SQL),
     (jobs.recorded_vs_measured_weather, sql.RECORDED_VS_MEASURED_WEATHER_SQL),
     (jobs.yearly_type_trend, sql.YEARLY_TYPE_TREND_SQL),
 ]
@@ -55,3 +55,14 @@ def test_matches_sql_small(spark, small_dir, job, query):
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
 def test_matches_sql_odd_rows(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir).execute(query).df())
+
+
+def test_station_distances_leave_out_failed_geocodes(spark):
+    # The grid's own origin is 57.51755393 N, 24 E; 100 km further north, both 0, and NaN.
+    places = [(6375000.0, 500000.0), (6475000.0, 500000.0), (0.0, 0.0), (float("nan"), 1.0)]
+    crashes = spark.createDataFrame([("c", None, *p) for p in places], "case_id string, loaded_at timestamp_ntz, x double, y double")
+    stations = spark.createDataFrame([(0, "Origin", 57.51755393, 24.0), (1, "Far", 10.0, 10.0)],
+                                     "ordinal long, station string, lat double, lon double")
+    [row] = plans.station_distance_profile(crashes, stations).collect()
+    assert (row.station, row.accidents, row.share_far) == ("Origin", 2, 0.5)
+    assert row.mean_km == pytest.approx(50, abs=0.2) and row.max_km == pytest.approx(100, abs=0.4)

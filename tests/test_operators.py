@@ -60,7 +60,7 @@ def test_interval_join_equals_plain_join(spark):
     rng = random.Random(5)
     segs = [(rng.randint(1, 4), s, s + rng.choice([0, 500, 3000, 25000, 70000]), rng.randint(0, 9))
             for s in (rng.randint(0, 90000) for _ in range(120))]
-    segs += [(1, 5000, 4000, 1), (1, 1000, 1005, 2), (1, 1005, 2000, 3), (1, 1000, 1005, 2)]
+    segs += [(2, 3000, 9_999_999_999, 5), (1, 5000, 4000, 1), (1, 1000, 1005, 2), (1, 1005, 2000, 3), (1, 1000, 1005, 2)]
     pts = [(i, rng.choice([1, 2, 3, 4, None]), rng.choice([None, rng.random() * 100.0, 1.005, 2.0, 5.0]))
            for i in range(400)]
     sdf = spark.createDataFrame(segs, "_seg_road long, _seg_start long, _seg_end long, v int")
@@ -73,6 +73,16 @@ def test_interval_join_equals_plain_join(spark):
         sorted(map(tuple, plain.select(*cols).collect()), key=str)
 
 
+def test_one_mistyped_range_leaves_the_bins_of_all_others(spark):
+    rows = [(road, start, start + 900, 0) for road in (1, 2) for start in range(0, 90_000, 1000)]
+    bins = [spark.createDataFrame(rows + junk, "road_number long, start long, end long, v int")
+            for junk in ([], [(1, 5000, 10**15, 1)])]
+    held = spark.createDataFrame([(1, b) for b in (0, 3, 8, 8)] + [(2, 5)], "road long, bin long")
+    plain, mistyped = (intervals.segment_bins(df, held) for df in bins)
+    assert sorted(mistyped.where("v = 0").collect()) == sorted(plain.collect())
+    assert sorted(r._bin for r in mistyped.where("v = 1").collect()) == [0, 3, 8]
+
+
 def test_latest_per_key_keeps_greatest_version(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("a", 2, "z"), ("b", 5, None), ("b", 5, "w"), ("c", 1, "q")]
     df = spark.createDataFrame(rows, "k string, loaded_at int, v string")

@@ -3,14 +3,16 @@ the published copy and the catalog snapshot."""
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roadlens.jobs import common
 from roadlens.jobs import warehouse as jobs
-from roadlens.plans import ingest, reports, star
+from roadlens.plans import deliveries, ingest, reports, star
 from roadlens.plans import warehouse_sql as sql
 from roadlens.plans.star import ACCIDENT_FACT_SQL
+from roadlens.sources.tables import with_file
 
 from .conftest import assert_same_rows, duck_for
 
@@ -97,3 +99,52 @@ def test_incremental_refresh_equals_one_load_and_reruns_alike(spark, small_dir):
              for r in reports.severity_by_weather(whole).collect()]
     assert [r for r in first if r[0] == 2] == sorted(want, key=str)
     assert any(r[0] == 1 for r in first)
+
+
+def test_refresh_loads_what_arrived_between_two_runs(spark, small_dir, tmp_path):
+    """New part files are added, a file that changed in place replaces its earlier rows, and nothing
+    counts twice: the second build always equals one load of everything."""
+    for name in ("weather_hours", "traffic_counts", "weather_stations", "register_exports"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    crashes = pq.read_table(f"{small_dir}/crash_records.parquet")
+    folder = tmp_path / "crash_records.parquet"
+    folder.mkdir()
+
+    def second_build() -> list:
+        rows = jobs.incremental_warehouse_refresh(spark, str(tmp_path)).where("build = 2").drop("build", "report").collect()
+        return sorted(map(str, rows))
+
+    def one_load() -> list:
+        rows = common.crashes(spark, str(tmp_path)).unionByName(jobs.read_register_csv(spark, small_dir))
+        whole = star.build_star(ingest.ingest_accidents(rows, common.stations(spark, small_dir)),
+                                common.weather(spark, small_dir), common.density(spark, small_dir))
+        null = F.lit(None).cast("string")
+        density = reports.deaths_by_density(whole).select("density", "urban", null.alias("weather"), null.cast("double").alias("injured"),
+                                                          "deaths", null.cast("double").alias("avg_severity"))
+        weather = reports.severity_by_weather(whole).select(null.alias("density"), null.alias("urban"), "weather", "injured", "deaths",
+                                                            "avg_severity")
+        return sorted(map(str, density.collect() + weather.collect()))
+
+    seen = []
+    half = len(crashes) // 2
+    for rows, name in ((crashes[:half], "a.parquet"), (crashes[half:], "b.parquet"), (crashes[:half // 2], "a.parquet")):
+        pq.write_table(rows, folder / name)
+        seen.append(second_build())
+        assert seen[-1] == one_load()
+    assert second_build() == seen[-1] and len({str(s) for s in seen}) == 3
+
+
+def test_a_stopped_load_leaves_nothing_behind(spark, tmp_path):
+    root, source = str(tmp_path / "lake"), str(tmp_path / "source")
+    spark.range(6).repartition(3).write.parquet(source)
+    rows = with_file(spark.read.parquet(source))
+
+    def load(read=lambda files: rows.where(F.col("delivered_file").isin(files))) -> int:
+        return deliveries.load_new_files(spark, root, "numbers", deliveries.stored_files(spark, source, ".parquet"), read)
+
+    assert deliveries.read_lake(spark, root) == {}
+    with pytest.raises(Exception, match="stopped"):
+        load(lambda files: rows.withColumn("id", F.raise_error(F.lit("stopped"))))
+    assert deliveries.read_lake(spark, root) == {}
+    assert load() == 3 and load() == 0
+    assert sorted(r.id for r in deliveries.read_lake(spark, root)["numbers"].collect()) == list(range(6))
