@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.jobs import common
-from roadlens.plans import analytics, ingest, quality, segments, weather
+from roadlens.operators.versions import version_history
+from roadlens.plans import analytics, ingest, quality, risk, segments, weather
 
 
 def current_accidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -234,3 +235,38 @@ def yearly_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, deaths and injuries per year and general accident type."""
     return analytics.yearly_type_trend(
         current_accidents(spark, data_dir, "year", "type_accident_general", "num_dead", "num_injured"))
+
+
+def case_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each case, when it was current and what it changed."""
+    crashes = common.crashes(spark, data_dir)
+    return version_history(crashes.withColumn("loaded_at", crashes["loaded_at"].cast("timestamp_ntz")), "case_id")
+
+
+def road_factor_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road, surface and light conditions that go with fatal accidents."""
+    return risk.road_factor_risks(current_accidents(spark, data_dir, "num_dead", *risk.ROAD_FACTORS))
+
+
+def _weather_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.hourly_weather_classes(ingest.ingest_weather_versions(common.weather_rows(spark, data_dir)))
+
+
+def accident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents in each weather class against those expected from how long it lasted."""
+    current = current_accidents(spark, data_dir, "nearest_station", "year", "month", "day", "hour")
+    return risk.accident_rate_by_weather(current, _weather_classes(spark, data_dir))
+
+
+def adjusted_severity_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How weather and traffic volume change the share of fatal accidents, other things equal."""
+    features = accident_feature_table(spark, data_dir).drop("weather")
+    hours = current_accidents(spark, data_dir, "nearest_station", "year", "month", "day", "hour")
+    classes = _weather_classes(spark, data_dir).withColumnRenamed("station", "nearest_station")
+    labelled = hours.join(classes, ["nearest_station", "year", "month", "day", "hour"]).select("case_id", "weather")
+    return risk.adjusted_severity_risks(features.join(labelled, "case_id", "left"))
+
+
+def follow_up_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents shortly after and close to others on the same road."""
+    return risk.follow_up_accidents(current_accidents(spark, data_dir, "time", "road_number", "road_kilometer"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.jobs import common
-from roadlens.plans import deliveries, governance, ingest, quality, reports, warehouse
+from roadlens.jobs.analytics import current_accidents
+from roadlens.plans import deliveries, governance, ingest, privacy, quality, reports, warehouse
 from roadlens.session import job_dir, new_build_id
 from roadlens.sources import register
 from roadlens.sources.tables import (CRASH_RECORDS, DELIVERED_FILE, REGISTER_EXPORTS, TRAFFIC_COUNTS, WEATHER_HOURS,
@@ -92,6 +93,20 @@ def publish_masked_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts(spark, _publish(spark, root, build_id, paths))
 
 
+def masked_copy_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the masked copy, then measure how many of its cases can be singled out."""
+    root, build_id, paths = _build(spark, data_dir)
+    return privacy.masked_copy_uniqueness(warehouse.read_star(spark, _publish(spark, root, build_id, paths)))
+
+
+def publish_k_anonymous_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish accidents under a root of their own, no more finely described than five of them share."""
+    current = current_accidents(spark, data_dir, "county", "commune", "village", "year", "month", "num_dead", "num_injured")
+    path = job_dir(spark, data_dir, "published-anonymous", new_build_id())
+    warehouse.write_parquet(privacy.k_anonymous_accidents(current), path)
+    return spark.read.parquet(path)
+
+
 def refresh_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then write the report summary next to the build and return it."""
     root, build_id, paths = _build(spark, data_dir)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at") -> DataFrame:
@@ -24,3 +25,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_
             .agg(F.max(packed).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
             .select(*df.columns))
+
+
+def version_history(df: DataFrame, key: str, order_col: str = "loaded_at") -> DataFrame:
+    """Every version of each key: version (from 1), valid_from, valid_to (NULL for the current one)
+    and changed, the names of the columns that differ from the version before, joined by commas (NULL
+    for the first). Rows equal in key and ``order_col`` are copies and count once.
+
+    NULL equals NULL and NaN equals NaN. The versions of one key are sorted in one task."""
+    others = [c for c in df.columns if c not in (key, order_col)]
+    order = Window.partitionBy(key).orderBy(order_col)
+    before = F.col("_before")
+    rows = (df.dropDuplicates([key, order_col])
+            .withColumns({"version": F.row_number().over(order), "valid_to": F.lead(order_col).over(order),
+                          "_before": F.lag(F.struct(*others)).over(order)}))
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in others])
+    return rows.select(key, "version", F.col(order_col).alias("valid_from"), "valid_to",
+                       F.when(F.col("version") > 1, changed).alias("changed"))
