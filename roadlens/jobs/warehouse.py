@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs import common
 from roadlens.jobs.analytics import current_accidents
-from roadlens.plans import deliveries, governance, ingest, privacy, quality, reports, warehouse
+from roadlens.plans import deliveries, governance, ingest, privacy, quality, reports, star, summaries, warehouse
 from roadlens.session import job_dir, new_build_id
 from roadlens.sources import register
 from roadlens.sources.tables import (CRASH_RECORDS, DELIVERED_FILE, REGISTER_EXPORTS, TRAFFIC_COUNTS, WEATHER_HOURS,
@@ -108,10 +108,11 @@ def publish_k_anonymous_accidents(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def refresh_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, then write the report summary next to the build and return it."""
+    """Build, then write the report summary next to the build and return it, its exact decimals as
+    64-bit integers (an error if one does not fit)."""
     root, build_id, paths = _build(spark, data_dir)
     path = warehouse.write_report_summary(spark, paths, f"{root}/warehouse/builds/{build_id}/report_summary")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).withColumns({m: F.col(m).cast("long") for m in reports.SUMMARY_MEASURES})
 
 
 def masked_report_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,16 +157,38 @@ def duplicate_model_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_ids(common.star_models(spark, data_dir))
 
 
+def _store_models(spark: SparkSession, data_dir: str, root: str, staging: bool = False) -> None:
+    """Write the lake tables and the star models built from them to folders under ``root``; with
+    ``staging`` the models are built from second copies in staging/."""
+    rows = {"accidents": common.accidents(spark, data_dir), "weather": common.weather(spark, data_dir),
+            "density": common.density(spark, data_dir)}
+    warehouse.write_all({f"{root}/lake/{name}": (table, ()) for name, table in rows.items()})
+    source = {name: spark.read.parquet(f"{root}/lake/{name}") for name in rows}
+    if staging:
+        warehouse.write_all({f"{root}/staging/{name}_tmp": (table, ()) for name, table in source.items()})
+        source = {name: spark.read.parquet(f"{root}/staging/{name}_tmp") for name in rows}
+    models = star.build_star(source["accidents"], source["weather"], source["density"])
+    warehouse.write_all({f"{root}/star/{name}": (table, ()) for name, table in models.items()})
+
+
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column-level catalog of the lake and star tables, stored so the next run can mark
-    tables that disappeared."""
-    tables = {"lake/accidents": common.accidents(spark, data_dir),
-              "lake/weather": common.weather(spark, data_dir),
-              "lake/density": common.density(spark, data_dir)}
-    tables |= {f"star/{k}": v for k, v in common.star_models(spark, data_dir).items()}
-    snapshot = governance.catalog_snapshot(tables)
-    return governance.store_snapshot(spark, snapshot, job_dir(spark, data_dir, "catalog"),
-                                     new_build_id())
+    """Store the lake and star tables and harvest the catalog of what storage then holds. The harvest
+    is kept, so that the next one can mark tables that disappeared."""
+    root = job_dir(spark, data_dir, "stored", new_build_id())
+    _store_models(spark, data_dir, root)
+    return governance.harvest(spark, root, job_dir(spark, data_dir, "catalog"))
+
+
+def catalog_deleted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest the stored tables before and after this run drops its staging copies; tables that the
+    second harvest no longer finds are marked as deleted."""
+    run = job_dir(spark, data_dir, "stored", new_build_id())
+    root, catalog = f"{run}/tables", f"{run}/catalog"
+    _store_models(spark, data_dir, root, staging=True)
+    governance.harvest(spark, root, catalog)
+    warehouse.remove_folder(spark, f"{root}/staging")
+    governance.harvest(spark, root, catalog)
+    return governance.deleted_tables(spark, catalog)
 
 
 def read_register_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,22 +200,25 @@ def read_register_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_DELIVERY_BEFORE = 2018
 
 
-def _load_delivery(spark: SparkSession, data_dir: str, root: str, first: bool) -> str:
-    """Add what is new in one of the two deliveries to the lake under ``root``; returns its name."""
+def _load_delivery(spark: SparkSession, data_dir: str, root: str, first: bool, exports: bool = True) -> str:
+    """Add what is new in one of the two deliveries to the lake under ``root``, the second with or
+    without the register exports; returns its name."""
     delivery = "first" if first else "second"
     early = {name: F.coalesce(before < FIRST_DELIVERY_BEFORE, F.lit(False))
              for name, before in ((CRASH_RECORDS, F.year("loaded_at")), (WEATHER_HOURS, F.year("loaded_at")),
-                                  (TRAFFIC_COUNTS, F.col("survey_year")), (REGISTER_EXPORTS, F.lit(None)))}
+                                  (TRAFFIC_COUNTS, F.col("survey_year")), (REGISTER_EXPORTS, F.lit(None).cast("int")))}
     stations = common.stations(spark, data_dir)
-    feeds = [(CRASH_RECORDS, "accidents", lambda rows: ingest.ingest_accidents(spread(rows), stations), ()),
-             (REGISTER_EXPORTS, "accidents", lambda rows: ingest.ingest_accidents(register.read_exports(rows), stations), ()),
-             (WEATHER_HOURS, "weather", ingest.ingest_weather, ("year",)),
-             (TRAFFIC_COUNTS, "density", ingest.ingest_density, ())]
-    for name, table, transform, partition_by in feeds:
+    feeds = [(CRASH_RECORDS, "accidents", lambda rows: ingest.ingest_accidents(spread(rows), stations)),
+             (REGISTER_EXPORTS, "accidents", lambda rows: ingest.ingest_accidents(register.read_exports(rows), stations)),
+             (WEATHER_HOURS, "weather", ingest.ingest_weather),
+             (TRAFFIC_COUNTS, "density", ingest.ingest_density)]
+    for name, table, transform in feeds:
+        if name == REGISTER_EXPORTS and (first or not exports):
+            continue
         rows = with_file(read_table(spark, data_dir, name)).where(early[name] if first else ~early[name])
         deliveries.load_new_files(
             spark, root, table, deliveries.stored_files(spark, table_path(data_dir, name)),
-            lambda files: transform(rows.where(F.col(DELIVERED_FILE).isin(files))), delivery, partition_by)
+            lambda files: transform(rows.where(F.col(DELIVERED_FILE).isin(files))), delivery)
     return delivery
 
 
@@ -209,8 +235,8 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
         build_id = new_build_id()
         warehouse.build_from(spark, deliveries.read_lake(spark, root, done), root, build_id)
         warehouse.mark_complete(spark, root, build_id)
-        star = warehouse.current_star(spark, root)
-        for name, report in (("density", reports.deaths_by_density(star)), ("weather", reports.severity_by_weather(star))):
+        built = warehouse.current_star(spark, root)
+        for name, report in (("density", reports.deaths_by_density(built)), ("weather", reports.severity_by_weather(built))):
             answers.append(report.withColumns({"build": F.lit(number), "report": F.lit(name)}))
     columns = {"density": "string", "urban": "string", "weather": "string", "injured": "double", "deaths": "double",
                "avg_severity": "double"}
@@ -219,6 +245,16 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return rows[0].unionAll(rows[1]).unionAll(rows[2]).unionAll(rows[3])
 
 
+def update_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise a first delivery for both reports, update the stored summary by what a second one
+    changes, and mark the rows that differ. Every call starts a lake of its own."""
+    root = job_dir(spark, data_dir, "summarised", new_build_id())
+    _load_delivery(spark, data_dir, root, first=True)
+    first = summaries.update_summary(spark, root)
+    _load_delivery(spark, data_dir, root, first=False, exports=False)
+    return summaries.mark_changed(summaries.update_summary(spark, root), first)
+
+
 def load_feeds(spark: SparkSession, landing: str, stations: DataFrame, root: str) -> DataFrame:
     """Load every source file that has newly arrived: register exports (CSV) from
     ``landing``/accidents, station workbooks from /weather and zipped survey workbooks from /density,
@@ -232,9 +268,9 @@ def load_feeds(spark: SparkSession, landing: str, stations: DataFrame, root: str
                              F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"), DELIVERED_FILE)
         return ingest.ingest_accidents(register.read_exports(texts), stations)
 
-    feeds = {"accidents": (".csv", accidents, ()),
-             "weather": (".xlsx", lambda files: ingest.ingest_weather(register.weather_rows(files)), ("year",)),
-             "density": (".zip", lambda files: ingest.ingest_density(register.density_rows(files)), ())}
+    feeds = {"accidents": (".csv", accidents),
+             "weather": (".xlsx", lambda files: ingest.ingest_weather(register.weather_rows(files))),
+             "density": (".zip", lambda files: ingest.ingest_density(register.density_rows(files)))}
 
     def lake_rows() -> dict[str, int]:
         return {name: table.count() for name, table in deliveries.read_lake(spark, root).items()}
@@ -242,8 +278,8 @@ def load_feeds(spark: SparkSession, landing: str, stations: DataFrame, root: str
     before = lake_rows()
     taken = {name: deliveries.load_new_files(
         spark, root, name, deliveries.stored_files(spark, f"{landing}/{name}/*", suffix),
-        lambda files: read(scan_files(spark, f"{landing}/{name}/*", suffix).where(F.col(DELIVERED_FILE).isin(files))),
-        partition_by=partition_by) for name, (suffix, read, partition_by) in feeds.items()}
+        lambda files: read(scan_files(spark, f"{landing}/{name}/*", suffix).where(F.col(DELIVERED_FILE).isin(files))))
+             for name, (suffix, read) in feeds.items()}
     after = lake_rows()
     return spark.createDataFrame(
         [(name, taken[name], after.get(name, 0) - before.get(name, 0), after.get(name, 0)) for name in feeds],

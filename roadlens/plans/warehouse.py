@@ -146,7 +146,13 @@ def published_star(spark: SparkSession, published: dict[str, str]) -> dict[str,
 
 
 def write_report_summary(spark: SparkSession, star_paths: dict[str, str], path: str) -> str:
-    """Write the report summary of a build next to it."""
-    summary = reports.report_summary(read_star(spark, star_paths))
-    write_parquet(summary.withColumns({c: F.col(c).cast("long") for c in reports.SUMMARY_MEASURES}), path)
+    """Write the report summary of a build next to it. Its sums stay decimals: a case delivered ten
+    thousand times stands for more combined rows than a 64-bit integer counts."""
+    write_parquet(reports.report_summary(read_star(spark, star_paths)), path)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written in the same run, on any file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

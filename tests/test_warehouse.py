@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs import common
 from roadlens.jobs import warehouse as jobs
-from roadlens.plans import deliveries, ingest, reports, star
+from roadlens.plans import deliveries, governance, ingest, reports, star, summaries, warehouse
 from roadlens.plans import warehouse_sql as sql
 from roadlens.plans.star import ACCIDENT_FACT_SQL
 from roadlens.sources.tables import with_file
@@ -56,6 +56,47 @@ def test_catalog_snapshot_counts_and_marks_removed_tables(spark, small_dir):
     assert rows[("lake/weather", "hour")].data_type == "int"
 
 
+def test_harvest_notices_tables_that_anyone_adds_or_removes(spark, tmp_path):
+    root, catalog = str(tmp_path / "tables"), str(tmp_path / "catalog")
+    spark.range(3).write.parquet(f"{root}/lake/kept")
+    spark.range(4).withColumn("year", F.lit(2020)).write.partitionBy("year").parquet(f"{root}/staging/parted")
+    governance.harvest(spark, root, catalog)
+    warehouse.remove_folder(spark, f"{root}/staging")
+    spark.range(0).write.parquet(f"{root}/added")
+    found = governance.harvest(spark, root, catalog)
+    assert {r.table_name for r in found.collect()} == {"added", "lake/kept"}
+    assert sorted(map(tuple, governance.deleted_tables(spark, catalog).collect())) == [
+        ("added", 0, False), ("lake/kept", 3, False), ("staging/parted", 4, True)]
+    assert [r.table_name for r in spark.read.parquet(f"{catalog}/removed").collect()] == ["staging/parted"]
+
+
+def test_updated_summary_equals_a_full_one(spark, small_dir):
+    updated = jobs.update_report_summary(spark, small_dir)
+    rows = updated.drop("changed")
+    full = reports.report_summary(common.star_models(spark, small_dir))
+    assert rows.schema.names == full.schema.names and dict(rows.dtypes) == dict(full.dtypes)
+    assert rows.exceptAll(full).isEmpty() and full.exceptAll(rows).isEmpty()
+    assert {r.changed for r in updated.select("changed").distinct().collect()} == {True, False}
+
+
+def test_summary_is_written_once_per_delivery(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    jobs._load_delivery(spark, small_dir, root, first=True)
+    summaries.update_summary(spark, root)
+    summaries.update_summary(spark, root)
+    assert spark.read.parquet(f"{root}/summaries/completed").count() == 1
+
+
+def test_much_repeated_case_is_summed_exactly(spark, small_dir, tmp_path):
+    """One case delivered 10,000 times stands for 10,000 rows of every table that the reports join."""
+    for name in ("weather_hours", "traffic_counts", "weather_stations", "report_selections"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    case = common.crashes(spark, small_dir).where("road_number IS NOT NULL AND x > 6000000 AND year(loaded_at) = 2011 AND num_dead IS NOT NULL").limit(1)
+    case.select("*", F.explode(F.sequence(F.lit(1), F.lit(10_000))).alias("_n")).drop("_n").write.parquet(str(tmp_path / "crash_records.parquet"))
+    counts = {r.table_name: r.row_count for r in jobs.end_to_end_refresh(spark, str(tmp_path)).collect()}
+    assert counts["star/accident_fact"] == 10_000 and counts["report_summary"] > 0
+
+
 def test_density_load_fails_without_a_required_column(spark, small_dir):
     from roadlens.plans import ingest
     from roadlens.sources.tables import read_table
