@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -24,8 +24,14 @@ MOST_PIECES = 800_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUTS = re.compile(r"(?<=\S)(?= )")
 # Inside a part: before ASCII punctuation (but an apostrophe) that follows a letter or digit, and
-# before a line feed that follows a visible character.
-_INNER_CUTS = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n)")
+# before a line feed that follows a visible character. In lower case, İ ends in a mark, which joins
+# punctuation.
+_INNER_CUTS = re.compile(r"(?<=[^\W_İ])(?=[!-&(-/:-@\[-`{-~])|(?<=\S)(?=\n)")
+
+# A word with at most one blank before it. No tokenizer joins one with a line feed before or after it,
+# so many are encoded as the lines of one text, which spares the cost of starting on each.
+_WORD = re.compile(r" ?\S+")
+WORDS_JOINED = 500
 
 
 class Numbering(dict):
@@ -47,10 +53,10 @@ def parts_of(text: str) -> list[str]:
 class PartEncoder:
     """Encodes texts by a table of their parts, and new parts by a table of their pieces.
 
-    ``encode_parts`` turns a list of strings into one sequence of ids each.
+    ``encode_parts`` turns a list of strings into all their ids (uint32) and the number of each one's.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[Sequence[int]]], most_parts: int = MOST_PARTS,
+    def __init__(self, encode_parts: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_parts: int = MOST_PARTS,
                  most_pieces: int = MOST_PIECES):
         self._encode_parts, self._most_parts, self._most_pieces = encode_parts, most_parts, most_pieces
         self._parts, self._pieces = _Table(), _Table()
@@ -78,13 +84,11 @@ class PartEncoder:
         numbers, counts = [], []
         look = self._pieces.numbers.__getitem__
         for part in parts:
-            split = _INNER_CUTS.split(part)
+            split = (part,) if part[1:].isalnum() else _INNER_CUTS.split(part)
             numbers.extend(map(look, split))
             counts.append(len(split))
         if new := self._pieces.new():
-            ids = self._encode_parts(new)
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self._pieces.add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths)
+            self._pieces.add(*self._encode_parts(new))
         ids, ends = self._pieces.take(numbers)
         self._parts.add(ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]))
 
@@ -130,7 +134,32 @@ def part_encoder(definition: bytes) -> PartEncoder:
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True
 
-    def encode(parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def one_by_one(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def joined(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), WORDS_JOINED):
+            some = words[at:at + WORDS_JOINED]
+            found = tokenizer.encode("\n".join(some), add_special_tokens=False)
+            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)
+            places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+            owners = np.searchsorted(ends, places, side="right")
+            inside = places != ends[owners] - 1  # not the line feed between two words
+            ids.append(np.array(found.ids, dtype=np.uint32)[inside])
+            lengths.append(np.bincount(owners[inside], minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter((_WORD.fullmatch(part) is not None for part in parts), bool, len(parts))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        (ids, lengths), (other_ids, other_lengths) = (
+            encode_some([parts[i] for i in np.flatnonzero(chosen)]) for encode_some, chosen in ((joined, plain), (one_by_one, ~plain)))
+        ids, sizes = np.concatenate([ids, other_ids]), np.empty(len(parts), np.int64)
+        starts, lengths = np.empty(len(parts), np.int64), np.concatenate([lengths, other_lengths])
+        sizes[order], starts[order] = lengths, np.cumsum(lengths) - lengths
+        return ragged_take(ids, starts, sizes), sizes
 
     return PartEncoder(encode)

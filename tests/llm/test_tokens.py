@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
 
 from roadlens.llm import byte_bpe, id_coder, id_files, packing
 from roadlens.llm.store import fresh_path
-from roadlens.llm.tokens import tokenizer_file
+from roadlens.llm.tokens import part_encoder, tokenizer_file
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 END = 2
@@ -23,6 +24,16 @@ def library_ids(name: str, texts: list) -> list[list[int]]:
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_joined_for_encoding_keep_their_ids(name):
+    rng = random.Random(3)
+    # Made-up texts of characters on which tokenizers split, join or change a word.
+    letters = [*"abXY's \t\n.,!#-_é\u0301İßﬁ漢字😀١\u00a0\u0085\x1c\x00", " ", " ", "'ll", "<|endoftext|>", "</w>"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(3000)]
+    ids, bounds = part_encoder(tokenizer_file(os.path.join(FOLDER, name))).encode([*texts, None])
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(name, [*texts, None])
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(odd_docs, no_docs, odd_rows):
     import tiktoken
 
