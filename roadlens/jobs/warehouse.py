@@ -16,7 +16,6 @@ from roadlens.session import job_dir, new_build_id
 from roadlens.sources import register
 from roadlens.sources.tables import (CRASH_RECORDS, DELIVERED_FILE, REGISTER_EXPORTS, TRAFFIC_COUNTS, WEATHER_HOURS,
                                      read_table, spread, table_path, with_file)
-from roadlens.sources.workbooks import scan_files
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
@@ -253,34 +252,3 @@ def update_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     first = summaries.update_summary(spark, root)
     _load_delivery(spark, data_dir, root, first=False, exports=False)
     return summaries.mark_changed(summaries.update_summary(spark, root), first)
-
-
-def load_feeds(spark: SparkSession, landing: str, stations: DataFrame, root: str) -> DataFrame:
-    """Load every source file that has newly arrived: register exports (CSV) from
-    ``landing``/accidents, station workbooks from /weather and zipped survey workbooks from /density,
-    each of them in subfolders of any name.
-
-    Returns, for each feed, the files and lake rows added and the lake's rows after it. The lake
-    under ``root`` is the one that ``deliveries.read_lake`` hands to the warehouse build.
-    """
-    def accidents(files: DataFrame) -> DataFrame:
-        texts = files.select(F.col("content").cast("string").alias("content"),
-                             F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"), DELIVERED_FILE)
-        return ingest.ingest_accidents(register.read_exports(texts), stations)
-
-    feeds = {"accidents": (".csv", accidents),
-             "weather": (".xlsx", lambda files: ingest.ingest_weather(register.weather_rows(files))),
-             "density": (".zip", lambda files: ingest.ingest_density(register.density_rows(files)))}
-
-    def lake_rows() -> dict[str, int]:
-        return {name: table.count() for name, table in deliveries.read_lake(spark, root).items()}
-
-    before = lake_rows()
-    taken = {name: deliveries.load_new_files(
-        spark, root, name, deliveries.stored_files(spark, f"{landing}/{name}/*", suffix),
-        lambda files: read(scan_files(spark, f"{landing}/{name}/*", suffix).where(F.col(DELIVERED_FILE).isin(files))))
-             for name, (suffix, read) in feeds.items()}
-    after = lake_rows()
-    return spark.createDataFrame(
-        [(name, taken[name], after.get(name, 0) - before.get(name, 0), after.get(name, 0)) for name in feeds],
-        "feed string, files bigint, rows bigint, lake_rows bigint")
