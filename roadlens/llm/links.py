@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.store import stored
 
-ROUNDS = 10
+ROUNDS = 10  # that go on after the last new host was reached
 DAMPING = 0.85
 LEAST_TRUST = 1 / 3  # share of trust in trust and distrust that a host needs: half its distrust
 
@@ -53,7 +53,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(kind, host, score) after ROUNDS rounds. ``links(kind, source, target, links)`` and
+    """(kind, host, score) of every host that links lead to from a seed, however far. The rounds end
+    when ROUNDS of them in a row have reached no new host. ``links(kind, source, target, links)`` and
     ``seeds(kind, host, weight)`` may hold several kinds, which spread side by side. Each kind's
     seed weights are scaled to a sum of one; what reaches a host without links ends there."""
     kinds = seeds.groupBy("kind").agg(F.sum("weight").alias("_all"))
@@ -62,11 +63,14 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     shares = stored(links.join(totals, ["kind", "source"]).select(
         "kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("_all")).alias("share")), "link-shares")
     scores = start.withColumnRenamed("start", "score")
-    for _ in range(ROUNDS):
+    reached, quiet = scores.count(), 0
+    while quiet < ROUNDS:
         passed = (scores.join(shares, ["kind", "host"])
                   .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
         fresh = start.select("kind", "host", ((1 - DAMPING) * F.col("start")).alias("score"))
         scores = stored(passed.unionAll(fresh).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
+        before, reached = reached, scores.count()
+        quiet = 0 if reached > before else quiet + 1
     return scores
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from roadlens.llm import links as link_graph
 from roadlens.llm.links import judge_pages
 from roadlens.llm.preferences import conversations, format_preferences
 
@@ -48,3 +51,22 @@ def test_turns_are_ordered_and_repeats_count_once(spark):
     talks = conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in talks.collect()} == {
         1: [("user", "a"), ("assistant", "b")], None: [(None, None)]}
+
+
+def test_spread_equals_a_plain_version_and_reaches_far_hosts(spark):
+    """A chain of 25 hosts, and a small net with a loop and a dead end."""
+    edges = [("a", f"h{i}", f"h{i + 1}", 1) for i in range(25)] + [("b", "x", "y", 3), ("b", "x", "z", 1), ("b", "y", "x", 2)]
+    seeds = [("a", "h0", 2), ("b", "x", 1), ("b", "z", 3), ("c", "alone", 1)]
+    got = {(r.kind, r.host): r.score for r in link_graph.spread(
+        spark.createDataFrame(edges, "kind string, source string, target string, links long"),
+        spark.createDataFrame(seeds, "kind string, host string, weight long")).collect()}
+    whole = {k: sum(w for kind, _, w in seeds if kind == k) for k in "abc"}
+    start = {(k, host): w / whole[k] for k, host, w in seeds}
+    scores = dict(start)
+    for _ in range(25 + link_graph.ROUNDS):
+        fresh = {at: (1 - link_graph.DAMPING) * s for at, s in start.items()}
+        for kind, source, target, n in edges:
+            share = n / sum(e[3] for e in edges if e[:2] == (kind, source))
+            fresh[kind, target] = fresh.get((kind, target), 0) + link_graph.DAMPING * share * scores.get((kind, source), 0)
+        scores = fresh
+    assert got == pytest.approx(scores) and got["a", "h25"] > 0
