@@ -19,7 +19,7 @@ from roadlens.llm.id_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from roadlens.llm.text import pieces
 from roadlens.llm.tokens import part_encoder
 
-GROUP_IDS = 1024 * BLOCK_IDS  # ids in a group, but for its last document's rest
+GROUP_IDS = 4 * BLOCK_IDS  # ids in a group, but for its last document's rest
 
 _GROUP = ("part long, number long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>, "
           "checksums array<long>")

@@ -77,10 +77,12 @@ def test_packed_runs_rebuild_every_document(odd_docs, no_docs, odd_rows):
     assert packing.pack(no_docs, tokenizer, END).count() == 0
 
 
-@pytest.mark.parametrize("count", [0, 1, 4096, 4097, 9000])
-def test_coded_ids_come_back(count):
+@pytest.mark.parametrize("count", [0, 1, 64, 65, 4097, 9000])
+def test_coded_ids_come_back(count, monkeypatch):
+    monkeypatch.setattr(id_coder, "BLOCK_IDS", 5000)
     rng = np.random.default_rng(count)
-    for ids in (rng.integers(0, 65536, count), np.zeros(count, int), rng.zipf(1.3, count) % 50257, np.arange(count) % 7):
+    for ids in (rng.integers(0, 1 << 32, count), np.zeros(count, int), rng.zipf(1.3, count) % 50257, np.arange(count) % 7,
+                np.where(rng.random(count) < 0.001, 65535, 3)):
         blocks, sums = id_coder.encode_blocks(ids.astype(np.uint32))
         assert id_coder.decode_blocks(blocks, sums, count).tolist() == ids.tolist()
 
@@ -88,11 +90,27 @@ def test_coded_ids_come_back(count):
 def test_predictable_ids_get_small_and_damage_is_noticed():
     ids = (np.arange(4096) % 50).astype(np.uint32)
     blocks, sums = id_coder.encode_blocks(ids)
-    assert len(blocks[0]) < 1000
+    assert len(blocks[0]) < 2000
     with pytest.raises(ValueError, match="damaged"):
-        id_coder.decode_blocks([blocks[0][:20] + b"\xff\xff" + blocks[0][22:]], sums, 4096)
-    with pytest.raises(ValueError, match="above"):
-        id_coder.encode_blocks(np.array([1 << 16], np.uint32))
+        id_coder.decode_blocks([blocks[0][:400] + b"\xff\xff" + blocks[0][402:]], sums, 4096)
+    with pytest.raises(ValueError, match="damaged"):
+        id_coder.decode_blocks([blocks[0][:-2]], sums, 4096)
+
+
+def test_ids_that_depend_on_those_before_need_few_bits():
+    import zstandard
+
+    # Made-up ids: each is drawn, unevenly, from 20 successors of the one before.
+    rng = np.random.default_rng(1)
+    successors, picks = rng.integers(0, 2000, (2000, 20)), np.minimum(rng.geometric(0.3, 200_000), 20) - 1
+    ids = np.zeros(len(picks), np.uint32)
+    for i in range(1, len(ids)):
+        ids[i] = successors[ids[i - 1], picks[i]]
+    blocks, _ = id_coder.encode_blocks(ids)
+    shares = np.bincount(ids)[np.unique(ids)] / len(ids)
+    by_frequency = -(shares * np.log2(shares)).sum() * len(ids) / 8
+    plain = len(zstandard.compress(ids.astype("<u2").tobytes(), 19))
+    assert sum(map(len, blocks)) < 0.85 * min(by_frequency, plain)
 
 
 def test_id_files_are_ordered_and_exact(spark, odd_docs, no_docs, odd_rows):
