@@ -267,6 +267,12 @@ def adjusted_severity_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.adjusted_severity_risks(features.join(labelled, "case_id", "left"))
 
 
+def fatal_circumstance_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants, road and light conditions that often occur together, and how deadly that is."""
+    current = current_accidents(spark, data_dir, "num_dead", *analytics.PARTICIPANT_FLAGS, *risk.CIRCUMSTANCES)
+    return risk.fatal_circumstance_sets(current, analytics.PARTICIPANT_FLAGS)
+
+
 def follow_up_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents shortly after and close to others on the same road."""
     return risk.follow_up_accidents(current_accidents(spark, data_dir, "time", "road_number", "road_kilometer"))

@@ -6,17 +6,23 @@ compare only the counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadlens.functions.labels import weather_class
 from roadlens.plans.weather import STATION_HOUR
+from roadlens.session import ensure_shared_dir
 
 ROAD_FACTORS = ("road_type_general", "road_type_detailed", "road_kind", "road_element_general", "road_element_detailed",
                 "road_object", "road_curvature", "road_hill_type", "road_condition", "road_paving", "road_paving_condition",
                 "lighting_general", "lighting_detailed")
 
+# Conditions that count as circumstances of an accident, besides its participants.
+CIRCUMSTANCES = ("road_condition", "road_element_general", "lighting_general")
+
 # The value of each factor that all its others are compared with.
 BASELINES = {"weather": "Dry and calm", "density": "0-2000"}
 
@@ -96,6 +102,44 @@ def adjusted_severity_risks(features: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def fatal_circumstance_sets(current: DataFrame, flags: tuple[str, ...], conditions: tuple[str, ...] = CIRCUMSTANCES,
+                            least_percent: int = 1) -> DataFrame:
+    """Sets of two or more circumstances that at least ``least_percent`` of the accidents share, and
+    how much more often these are fatal than all accidents (``lift``).
+
+    Circumstances are the ``flags`` whose text is 1, and the known values of ``conditions``. Sets
+    grow by one circumstance at a time, in text order, and only where the set so far is common.
+    Accidents that a set can't tell apart any more are one row with their counts, so the work
+    depends on how many different combinations there are, not on the number of accidents."""
+    ensure_shared_dir(current.sparkSession)
+    items = [F.when(F.col(f) == "1", F.lit(f)) for f in flags] + [F.concat(F.lit(f"{c}="), F.col(c)) for c in conditions]
+    seen = (current.where(F.col("num_dead").isNotNull()).groupBy(F.sort_array(F.array_compact(F.array(*items))).alias("rest"))
+            .agg(F.count("*").alias("accidents"), F.count_if(F.col("num_dead") > 0).alias("fatal")).checkpoint())
+    total, died = seen.agg(F.coalesce(F.sum("accidents"), F.lit(0)), F.coalesce(F.sum("fatal"), F.lit(0))).first()
+    common = F.sum("accidents") * 100 >= total * least_percent
+
+    # Each flag or condition has at most 100 / least_percent common values.
+    alone = seen.select(F.explode("rest").alias("item"), "accidents").groupBy("item").agg(common.alias("common"))
+    kept = F.array(*[F.lit(r["item"]) for r in alone.where("common").collect()]).cast("array<string>")
+    rows = seen.select(F.array().cast("array<string>").alias("items"), F.array_intersect("rest", kept).alias("rest"), "accidents", "fatal")
+    sizes = []
+    while True:
+        grown = (rows.select("*", F.posexplode("rest").alias("at", "item"))
+                 .select(F.array_append("items", F.col("item")).alias("items"),
+                         F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "accidents", "fatal")
+                 .groupBy("items", "rest").agg(F.sum("accidents").alias("accidents"), F.sum("fatal").alias("fatal")))
+        often = grown.groupBy("items").agg(common.alias("common")).where("common")
+        rows = grown.join(often, "items", "left_semi").checkpoint()
+        sizes.append(rows)
+        if rows.isEmpty():
+            break
+    counts = (reduce(DataFrame.unionAll, sizes[1:] or sizes).groupBy("items")
+              .agg(F.sum("accidents").alias("accidents"), F.sum("fatal").alias("fatal")))
+    share = F.col("fatal") / F.col("accidents")
+    return counts.select(F.array_join("items", " + ").alias("items"), F.size("items").alias("size"), "accidents", "fatal",
+                         F.try_divide(share * total, F.lit(died)).alias("lift"))
+
+
 def follow_up_accidents(current: DataFrame, minutes: int = 60, metres: int = 1000) -> DataFrame:
     """Accidents that happened soon after and close to others on the same road, with the latest of
     those (of equal ones the nearest, then the smallest case number).

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import random
 from collections import Counter
+from itertools import combinations
 from math import exp, sqrt
 
 import pytest
@@ -57,6 +59,28 @@ def test_adjusted_risks_compare_like_with_like(spark):
     assert row.crude_ratio == pytest.approx(11 / 46 / (5 / 30)) and row.adjusted_ratio == pytest.approx(2.0)
 
 
+def test_circumstance_sets_equal_a_plain_count(spark):
+    rng = random.Random(5)
+    # Made-up accidents; the third flag is written in ways that don't count.
+    rows = [(rng.choice([0, 0, 0, 1, 2, None]), rng.choice("011"), rng.choice("01"), rng.choice(["1 ", "yes", None]),
+             rng.choice(["wet", "dry", "dry", None, "", f"odd{i}"]), rng.choice(["dark", "light"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "num_dead int, b string, a string, c string, surface string, light string")
+    known = [(r[0] > 0, sorted([n for n, v in zip("bac", r[1:4]) if v == "1"] + [f"{n}={v}" for n, v in zip(("surface", "light"), r[4:]) if v is not None]))
+             for r in rows if r[0] is not None]
+    counts, fatal = Counter(), Counter()
+    for died, items in known:
+        for size in range(2, len(items) + 1):
+            for combination in combinations(items, size):
+                counts[combination] += 1
+                fatal[combination] += died
+    died = sum(d for d, _ in known)
+    want = {" + ".join(s): (len(s), n, fatal[s], pytest.approx(fatal[s] / n / (died / len(known)))) for s, n in counts.items() if n * 100 >= 5 * len(known)}
+    got = risk.fatal_circumstance_sets(df, ("b", "a", "c"), ("surface", "light"), 5).collect()
+    assert {r["items"]: tuple(r)[1:] for r in got} == want and len(got) == len(want) > 20
+    assert {r.lift for r in risk.fatal_circumstance_sets(df.where("num_dead = 0"), ("b", "a"), ("light",)).collect()} == {None}
+    assert risk.fatal_circumstance_sets(df.limit(0), ("b", "a"), ("light",)).count() == 0
+
+
 def test_follow_ups_equal_a_plain_version(spark):
     start = datetime.datetime(2020, 3, 29, 2)
     rows = [(f"c{i:02}", i % 2, start + datetime.timedelta(seconds=i * i * 97 % 9000), (i * 733 % 4001) / 1000) for i in range(70)]
