@@ -19,7 +19,7 @@ STATION_HOUR = ["station", "year", "month", "day", "hour"]
 # Version of the stored stream state. A change to a stateful operator or to the layout of its
 # output gets a new number, and with it new folders: a checkpoint is only ever resumed by the
 # operator that wrote it.
-STATE_LAYOUT = "layout-4"
+STATE_LAYOUT = "layout-5"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,7 +54,7 @@ def upsert_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.ingest_weather_versions(_feed(spark, data_dir, WEATHER_HOURS))
     upsert.upsert_stream(stream, f"{root}/table", f"{root}/checkpoint", STATION_HOUR,
                          "loaded_at", "year")
-    current = upsert.read_current(spark, f"{root}/table", "year", UPSERT_WEATHER_COLUMNS)
+    current = upsert.read_current(spark, f"{root}/table", STATION_HOUR, "year", UPSERT_WEATHER_COLUMNS)
     if current is None:
         if not read_table(spark, data_dir, WEATHER_HOURS).isEmpty():
             raise RuntimeError(f"weather_hours has rows, but the stream wrote none to {root}")

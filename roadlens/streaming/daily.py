@@ -3,7 +3,7 @@
 Per-case state lives in the stream's state store: a streaming aggregation keyed by case keeps
 the case's latest version (greatest load time) and, in update mode, emits only the cases a
 micro-batch touched. For those cases the batch looks up their previous version in a case
-table (versioned partitions by case bucket, see ``roadlens.streaming.upsert``), retracts the
+table (changes by case bucket, see ``roadlens.streaming.upsert``), retracts the
 old version's contribution to its day and county and adds the new one. A late record
 therefore counts on its own day, and a revision replaces its earlier version instead of
 adding to it. Work per batch grows with the cases it touches, not with all cases seen.
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from roadlens.functions.calendar import parse_register_time
 from roadlens.session import ensure_shared_dir
 from roadlens.sources.tables import read_if_present
-from roadlens.streaming.upsert import read_current, write_version
+from roadlens.streaming.upsert import partition_values, read_current, write_changes
 
 DAILY_COLUMNS = ("accident_date", "county", "accidents", "deaths", "injured")
 DAILY_SCHEMA = "accident_date date, county string, accidents long, deaths long, injured long"
 CASE_COLUMNS = ("case_id", "bucket", "loaded_at", "accident_date", "county", "num_dead",
                 "num_injured")
 
-# Partitions of the case table; a batch rewrites only the buckets of the cases it touches.
+# Partitions of the case table, so that a batch reads only the buckets of its cases.
 CASE_BUCKETS = 64
 
 
@@ -71,17 +71,12 @@ def fold_batch(changed: DataFrame, batch_id: int, daily_table: str, case_table:
     ensure_shared_dir(spark)
     # Materialise the batch once: it is read by several joins below.
     changed = changed.select(*CASE_COLUMNS).checkpoint()
-    stored = read_current(spark, case_table, "bucket", CASE_COLUMNS, before=batch_id)
-    if stored is None:
-        previous, kept = None, None
-    else:
-        touched = stored.join(changed.select("bucket").distinct(), "bucket", "left_semi")
-        previous = touched.join(changed.select("case_id"), "case_id", "left_semi")
-        kept = touched.join(changed.select("case_id"), "case_id", "left_anti")
-    cases = changed if kept is None else kept.unionByName(changed)
-    write_version(cases, batch_id, case_table, "bucket")
+    buckets = partition_values(changed, "bucket")
+    stored = read_current(spark, case_table, ["case_id"], "bucket", CASE_COLUMNS, batch_id, buckets)
+    write_changes(changed, batch_id, case_table, ["case_id"], "bucket", buckets)
     delta = _contribution(changed, 1)
-    if previous is not None:
+    if stored is not None:
+        previous = stored.join(changed.select("case_id"), "case_id", "left_semi")
         delta = delta.unionByName(_contribution(previous, -1))
     before = _daily_before(spark, daily_table, batch_id)
     combined = delta if before is None else before.unionByName(delta)

@@ -1,86 +1,117 @@
 """Keyed upserts from a delivery stream into a versioned, partitioned Parquet table.
 
-Each micro-batch is reduced to its latest row per key, then merged with the current rows of
-the partitions it touches: a row with a later version column replaces the stored one, an equal
-or earlier one changes nothing (stored rows win ties). The merged partitions are written as a
-new version, ``data/version=<batch>/<partition>=<value>``, and a small manifest records which
-partitions that version holds. The current table is, for each partition value, its newest
-version, so a batch costs only the partitions it touches and no earlier file is ever removed.
-
-The merge is idempotent: a batch replayed after a failure rewrites its own version folder
-from the same predecessor, and a repeated manifest row changes nothing.
+A micro-batch writes only the rows that it adds or changes, as ``data/version=<batch>/<partition>=
+<value>``, and a small manifest records which partitions that version holds. A reader takes, for
+each key, the row of the newest version. Once a partition has gathered MOST_CHANGES versions, the
+next batch that changes it writes it whole, and readers start from there. No earlier file is ever
+removed.
+
+A batch replayed after a failure starts from the versions below it and rewrites its own folder, and
+a repeated manifest row changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.session import ensure_shared_dir
 from roadlens.sources.tables import read_if_present
 
+MOST_CHANGES = 16
 
-def latest_preferring_stored(rows: DataFrame, keys: Sequence[str], order_col: str,
-                             stored_flag: str = "_stored") -> DataFrame:
-    """One row per key: greatest ``order_col``, stored rows winning ties; rows of one batch
-    tied on it are told apart by their values (greatest first), as in a batch load."""
-    payload = [c for c in rows.columns if c not in keys and c != stored_flag]
-    rank = F.struct(F.col(order_col).alias("_order"), F.col(stored_flag), *[F.col(c) for c in payload])
-    return (rows.groupBy(*keys)
-            .agg(F.max(rank).alias("_row"))
+# The folder that Spark gives to rows without a partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """One row per key: greatest ``order_col``; rows tied on it are told apart by their values
+    (greatest first), as in a batch load."""
+    payload = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max(F.struct(F.col(order_col).alias("_order"), *payload)).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]))
 
 
-def _current_versions(spark: SparkSession, table: str, before: int | None) -> list | None:
-    """(partition value, newest version) pairs of the table, only versions below ``before``
-    when given: one row per partition value, read from the small manifest."""
+def partition_values(rows: DataFrame, partition_col: str) -> set[str]:
+    """The partitions that ``rows`` belong to, as their folders are named."""
+    value = F.coalesce(F.col(partition_col).cast("string"), F.lit(_NO_VALUE))
+    return {r[0] for r in rows.select(value).distinct().collect()}
+
+
+def _versions(spark: SparkSession, table: str, before: int | None) -> dict[str, list[int]]:
+    """The versions that make up each partition: the newest whole one and all later changes."""
     manifest = read_if_present(spark, f"{table}/manifest")
     if manifest is None:
-        return None
+        return {}
     if before is not None:
         manifest = manifest.where(F.col("version") < before)
-    return manifest.groupBy("value").agg(F.max("version").alias("version")).collect()
-
-
-def read_current(spark: SparkSession, table: str, partition_col: str,
-                 columns: Sequence[str] | None = None, before: int | None = None) -> DataFrame | None:
-    """The current rows: for each partition value, the rows of its newest version (newest
-    below ``before`` when given, which is what a replayed batch must start from)."""
-    versions = _current_versions(spark, table, before)
-    if not versions:
-        return None
-    paths = [f"{table}/data/version={r['version']}/{partition_col}={r['value']}" for r in versions]
-    df = spark.read.option("basePath", f"{table}/data").parquet(*paths).drop("version")
-    return df.select(*columns) if columns else df
-
-
-def write_version(rows: DataFrame, batch_id: int, table: str, partition_col: str) -> None:
-    """Write ``rows`` (complete partitions) as version ``batch_id`` and record it in the
-    manifest. A replay of the batch rewrites only the folder this batch itself writes."""
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(f"{table}/data/version={batch_id}")
-    (rows.select(F.col(partition_col).cast("string").alias("value")).distinct()
-     .withColumn("version", F.lit(batch_id).cast("long"))
+    whole = F.max(F.when(F.col("whole"), F.col("version"))).over(Window.partitionBy("value"))
+    needed = manifest.withColumn("_whole", whole).where("_whole IS NULL OR version >= _whole")
+    return {r["value"]: r["versions"] for r in needed.groupBy("value").agg(F.collect_set("version").alias("versions")).collect()}
+
+
+def read_current(spark: SparkSession, table: str, keys: Sequence[str], partition_col: str, columns: Sequence[str],
+                 before: int | None = None, values: Collection[str] | None = None) -> DataFrame | None:
+    """``columns`` of the current row of each key, or None where there are no rows. ``before``
+    leaves out that version and all later ones, which is what a replayed batch must start from;
+    ``values`` names the only partitions to read."""
+    held = {v: found for v, found in _versions(spark, table, before).items() if values is None or v in values}
+    needed = list(dict.fromkeys([*keys, *columns]))
+    # Partitions of a single version have one row per key already.
+    settled, changing = ([f"{table}/data/version={n}/{partition_col}={value}" for value, found in held.items()
+                          if (len(found) > 1) == several for n in found] for several in (False, True))
+    parts = []
+    if settled:
+        parts.append(spark.read.option("basePath", f"{table}/data").parquet(*settled).select(*columns))
+    if changing:
+        rows = spark.read.option("basePath", f"{table}/data").parquet(*changing).select("version", *needed)
+        newest = F.max_by(F.struct(*needed), "version").alias("_row")
+        parts.append(rows.groupBy(*keys).agg(newest).select("_row.*").select(*columns))
+    return parts[0].unionByName(parts[-1]) if len(parts) > 1 else parts[0] if parts else None
+
+
+def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str], order_col: str | None = None) -> DataFrame:
+    """The rows whose key ``others`` don't have (with ``order_col``: not as late or later)."""
+    names = [*keys, order_col] if order_col else keys
+    others = others.select(*[F.col(c).alias(f"_other_{c}") for c in names])
+    same = F.lit(True)
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_other_{key}"))
+    if order_col:
+        same &= F.col(order_col).isNull() | (F.col(f"_other_{order_col}") >= F.col(order_col))
+    return rows.join(others, same, "left_anti")
+
+
+def write_changes(rows: DataFrame, batch_id: int, table: str, keys: Sequence[str], partition_col: str,
+                  values: Collection[str]) -> None:
+    """Write ``rows``, one per new or changed key in the partitions ``values``, as version
+    ``batch_id``. Partitions of many versions are written whole."""
+    spark = rows.sparkSession
+    many = [v for v, found in _versions(spark, table, batch_id).items() if v in values and len(found) >= MOST_CHANGES]
+    if many:
+        stored = read_current(spark, table, keys, partition_col, rows.columns, batch_id, many)
+        rows = rows.unionByName(_without(stored, rows, keys))
+    folder = f"{table}/data/version={batch_id}"
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(folder)
+    value = F.coalesce(F.col(partition_col).cast("string"), F.lit(_NO_VALUE))
+    (spark.read.schema(rows.schema).parquet(folder).select(value.alias("value")).distinct()
+     .select("value", F.lit(batch_id).cast("long").alias("version"), F.col("value").isin(many).alias("whole"))
      .write.mode("append").parquet(f"{table}/manifest"))
 
 
 def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str], order_col: str,
                partition_col: str) -> None:
-    """Merge ``batch`` into the versioned table at ``table``."""
-    spark: SparkSession = batch.sparkSession
-    ensure_shared_dir(spark)
-    columns = batch.columns
-    incoming = batch.withColumn("_stored", F.lit(0))
-    stored = read_current(spark, table, partition_col, columns, before=batch_id)
-    if stored is None:
-        rows = incoming
-    else:
-        touched = batch.select(partition_col).distinct()
-        old = stored.join(touched, partition_col, "left_semi").withColumn("_stored", F.lit(1))
-        rows = old.unionByName(incoming)
-    merged = latest_preferring_stored(rows, keys, order_col).select(*columns).checkpoint()
-    write_version(merged, batch_id, table, partition_col)
+    """Merge ``batch`` into the table at ``table``: a row with a later ``order_col`` replaces the
+    stored one, an equal or earlier one changes nothing. ``keys`` include the partition column."""
+    ensure_shared_dir(batch.sparkSession)
+    changes = latest_per_key(batch, keys, order_col).select(*batch.columns).checkpoint()
+    values = partition_values(changes, partition_col)
+    stored = read_current(batch.sparkSession, table, keys, partition_col, [*keys, order_col], batch_id, values)
+    if stored is not None:
+        changes = _without(changes, stored, keys, order_col)
+    write_changes(changes, batch_id, table, keys, partition_col, values)
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str],

@@ -4,6 +4,7 @@ deliveries split into several files."""
 from __future__ import annotations
 
 import glob
+import random
 import shutil
 import tempfile
 
@@ -89,10 +90,40 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir):
     con = duck_for(odd_dir)
     lake = spark.read.parquet(f"{out}/lake").select(*ingest.WEATHER_LAKE_COLUMNS)
     assert_same_rows(lake, con.execute(sql.INCREMENTAL_INGEST_WEATHER_SQL).df())
-    merged = upsert.read_current(spark, f"{out}/upsert", "year", jobs.UPSERT_WEATHER_COLUMNS)
+    merged = upsert.read_current(spark, f"{out}/upsert", jobs.STATION_HOUR, "year", jobs.UPSERT_WEATHER_COLUMNS)
     assert_current_rows(merged, con)
 
 
+def test_upserts_write_what_they_change(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "MOST_CHANGES", 3)
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rng, want, written = random.Random(2), {}, []
+
+    def merge(rows: list, batch: int) -> None:
+        df = spark.createDataFrame(rows, "part int, id int, at int, value string")
+        upsert.merge_into(df, batch, table, ["part", "id"], "at", "part")
+        written.append(spark.read.parquet(f"{table}/data/version={batch}").count() if rows else 0)
+
+    def current() -> dict:
+        rows = upsert.read_current(spark, table, ["part", "id"], "part", ["id", "value", "part", "at"]).collect()
+        assert len(rows) == len({(r.part, r.id) for r in rows})
+        return {(r.part, r.id): (r.at, r.value) for r in rows}
+
+    for batch in range(7):
+        rows = [(p, i, 0, "first") for p in (1, 2, None) for i in range(50)] if batch == 0 else [
+            (rng.choice([1, 1, None]), rng.randrange(60), rng.randrange(9), f"{batch}") for _ in range(4)] + [(1, 0, batch, "newer"), (2, 0, 0, "late")]
+        for p, i, at, value in sorted(rows, key=lambda r: r[2:]):
+            if (p, i) not in want or want[p, i][0] < at or (want[p, i][0] == at and want[p, i][1] == f"{batch}"):
+                want[p, i] = at, value
+        merge(rows, batch)
+        assert current() == want
+    # Only the batch that found three versions of a partition wrote it whole.
+    assert written[0] == 150 and all(n <= 5 for n in written[1:3]) and written[3] > 50 and written[4] <= 5
+    # A batch that runs again after a failure changes nothing.
+    merge(rows, 6)
+    assert current() == want
+
+
 def test_daily_counts_survive_restart(spark, odd_dir):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
