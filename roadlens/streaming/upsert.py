@@ -17,6 +17,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.versions import latest_per_key
 from roadlens.session import ensure_shared_dir
 from roadlens.sources.tables import read_if_present
 
@@ -26,14 +27,6 @@ MOST_CHANGES = 16
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: greatest ``order_col``; rows tied on it are told apart by their values
-    (greatest first), as in a batch load."""
-    payload = [c for c in rows.columns if c not in keys]
-    return (rows.groupBy(*keys).agg(F.max(F.struct(F.col(order_col).alias("_order"), *payload)).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]))
-
-
 def partition_values(rows: DataFrame, partition_col: str) -> set[str]:
     """The partitions that ``rows`` belong to, as their folders are named."""
     value = F.coalesce(F.col(partition_col).cast("string"), F.lit(_NO_VALUE))
@@ -106,7 +99,7 @@ def merge_into(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
     """Merge ``batch`` into the table at ``table``: a row with a later ``order_col`` replaces the
     stored one, an equal or earlier one changes nothing. ``keys`` include the partition column."""
     ensure_shared_dir(batch.sparkSession)
-    changes = latest_per_key(batch, keys, order_col).select(*batch.columns).checkpoint()
+    changes = latest_per_key(batch, keys, order_col).checkpoint()
     values = partition_values(changes, partition_col)
     stored = read_current(batch.sparkSession, table, keys, partition_col, [*keys, order_col], batch_id, values)
     if stored is not None:
