@@ -144,20 +144,24 @@ def follow_up_accidents(current: DataFrame, minutes: int = 60, metres: int = 100
     """Accidents that happened soon after and close to others on the same road, with the latest of
     those (of equal ones the nearest, then the smallest case number).
 
-    Road and time are cut into cells as large as the limits. An earlier accident goes to every cell
-    that it can reach, a later one to its own, so only neighbours ever meet."""
+    Road and time are cut into cells of four times the limits. A later accident goes to its own cell,
+    an earlier one to every cell that it can reach (two on average), so only neighbours ever meet."""
     placed = current.where(F.col("time").isNotNull() & F.col("road_number").isNotNull() & F.col("road_kilometer").isNotNull()).select(
         "case_id", "road_number", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time")).alias("at"),
         F.round(F.col("road_kilometer") * 1000).cast("long").alias("metre"))
     span = minutes * 60_000_000
-    period, stretch = F.floor(F.col("at") / F.lit(span)), F.floor(F.col("metre") / F.lit(metres))
-    later = placed.withColumns({"_period": period, "_stretch": stretch})
-    earlier = (placed.withColumn("_period", F.explode(F.array(period, period + 1)))
-               .withColumn("_stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
+
+    def cell(column: str, limit: int, shift: int = 0) -> Column:
+        return F.floor((F.col(column).cast("double") + shift) / (4 * limit))
+
+    later = placed.withColumns({"_period": cell("at", span), "_stretch": cell("metre", metres)})
+    earlier = (placed.withColumn("_period", F.explode(F.sequence(cell("at", span), cell("at", span, span))))
+               .withColumn("_stretch", F.explode(F.sequence(cell("metre", metres, -metres), cell("metre", metres, metres))))
                .withColumnsRenamed({"case_id": "previous_case_id", "at": "_at", "metre": "_metre"}))
     after, apart = F.col("at") - F.col("_at"), F.abs(F.col("metre") - F.col("_metre"))
     nearest = F.min(F.struct(after.alias("after"), apart.alias("apart"), "previous_case_id")).alias("_first")
-    return (later.join(earlier, ["road_number", "_period", "_stretch"])
+    # Both sides hold all accidents. Sizes estimated from compressed files would have one of them broadcast.
+    return (later.join(earlier.hint("merge"), ["road_number", "_period", "_stretch"])
             .where((after > 0) & (after <= span) & (apart <= metres))
             .groupBy("case_id").agg(nearest, F.count("*").alias("earlier_cases"))
             .select("case_id", "_first.previous_case_id", F.floor(F.col("_first.after") / F.lit(1_000_000)).alias("seconds_after"),

@@ -10,6 +10,7 @@ from math import exp, sqrt
 
 import pytest
 
+from roadlens.jobs import analytics as jobs
 from roadlens.operators.versions import version_history
 from roadlens.plans import privacy, risk
 
@@ -97,6 +98,11 @@ def test_follow_ups_equal_a_plain_version(spark):
     assert {r.case_id: tuple(r)[1:] for r in risk.follow_up_accidents(df).collect()} == want and want["x2"][3] == 2
 
 
+def test_follow_ups_never_gather_all_accidents_in_one_place(spark, small_dir):
+    plan = jobs.follow_up_accidents(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_history_names_what_each_version_changed(spark):
     days = [datetime.datetime(2020, 1, d) for d in (1, 2, 3, 4)]
     nan = float("nan")
