@@ -66,3 +66,16 @@ def test_station_distances_leave_out_failed_geocodes(spark):
     [row] = plans.station_distance_profile(crashes, stations).collect()
     assert (row.station, row.accidents, row.share_far) == ("Origin", 2, 0.5)
     assert row.mean_km == pytest.approx(50, abs=0.2) and row.max_km == pytest.approx(100, abs=0.4)
+
+
+def test_selections_meet_counts_and_not_single_cases(spark):
+    # Case a was delivered with two speed limits, b twice with the same one, c with an unknown one.
+    rows = [("a", 50), ("a", 70), ("b", 50), ("b", 50), ("c", None), ("d", 90)]
+    accidents = spark.createDataFrame([(c, 2020, "Fall", "Harju", "JAH", v) for c, v in rows],
+                                      "case_id string, year int, season string, county string, is_settlement string, speed_limit int")
+    selections = spark.createDataFrame([(1, [2020, 2020], 50, 70), (2, [2020], 60, 90), (3, [2020], 51, 52), (4, [], 9, 121)],
+                                       "selection_id long, years array<int>, speed_min int, speed_max int").selectExpr(
+        "*", "array('Fall') AS seasons", "array('Harju') AS counties", "array('JAH', 'EI') AS urban")
+    counts = plans.selection_match_counts(accidents, selections)
+    assert sorted(map(tuple, counts.collect())) == [(1, 4, 2), (2, 2, 2), (3, 0, 0), (4, 0, 0)]
+    assert "distinct case_id" not in counts._jdf.queryExecution().optimizedPlan().toString()
