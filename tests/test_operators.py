@@ -90,6 +90,19 @@ def test_latest_per_key_keeps_greatest_version(spark):
     assert got == {"a": (3, "y"), "b": (5, "w"), "c": (1, "q")}
 
 
+@pytest.mark.parametrize("limit", [0, 9])
+def test_only_rows_of_repeated_keys_are_compared(spark, limit):
+    rows = [("a", 1, "x"), ("a", 3, "y"), ("b", 5, None), ("c", 1, "q"), (None, 1, "r"), (None, 2, "s"), ("d", 4, "t"), ("d", 4, "t")]
+    df = spark.createDataFrame(rows, "k string, loaded_at int, v string")
+    assert set(versions.latest_wide_row(df, "k", limit=limit).collect()) == set(versions.latest_per_key(df, ["k"]).collect())
+    assert versions.latest_wide_row(df, "k", limit=limit).count() == 5
+    history = {tuple(r) for r in versions.version_history(df, "k", limit=limit).collect()}
+    assert history == {("a", 1, 1, 3, None), ("a", 2, 3, None, "v"), ("b", 1, 5, None, None), ("c", 1, 1, None, None),
+                       (None, 1, 1, 2, None), (None, 2, 2, None, "v"), ("d", 1, 4, None, None)}
+    alone, several = versions.split_repeated(df, "k", limit)
+    assert (alone.count(), several.count()) == ((2, 6) if limit else (0, 8))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
