@@ -43,15 +43,16 @@ def _encoding(file: bytes):
 
 
 class Block:
-    """Texts as numbers of their distinct pre-tokens."""
+    """Texts as numbers of their distinct pre-tokens, with the columns ``names`` of their rows; without
+    ``names`` the distinct pre-tokens alone. The texts themselves are not kept."""
 
-    def __init__(self):
+    def __init__(self, names: list[str] | None = None):
         import regex
 
         self._split = regex.compile(PATTERN).findall
         self.words = Numbering()
         self._parts, self._flat, self._lengths = Numbering(), [], []
-        self.rows, self.bytes = [], 0
+        self._names, self._rows, self.bytes, self.empty = names, [], 0, True
 
     def add(self, piece: pa.RecordBatch) -> None:
         """One piece of the column; its texts' words and the number of words in each."""
@@ -66,30 +67,36 @@ class Block:
             found = self._split(part[0] if isinstance(part, tuple) else " " + part)
             self._flat.extend(map(word, found))
             self._lengths.append(len(found))
-        self.rows.append((piece, np.array(numbers, np.int32), np.array(counts, np.int64)))
+        if self._names is not None:
+            rows = piece.select(self._names) if self._names else None
+            if rows:  # copied, as a part of the batch would keep all of it in memory
+                rows = pa.ipc.read_record_batch(rows.serialize(), rows.schema)
+            self._rows.append((rows, np.array(numbers, np.int32), np.array(counts, np.int64)))
+        self.empty = False
         self.bytes += pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0
 
-    def texts(self) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Each piece with its texts' word numbers, and where each text's words end (from 0)."""
+    def texts(self) -> Iterator[tuple[pa.RecordBatch | None, np.ndarray, np.ndarray]]:
+        """The kept columns of each piece (None without any), its texts' word numbers, and where each
+        text's words end (from 0)."""
         flat, lengths = np.array(self._flat, np.int32), np.array(self._lengths, np.int64)
         starts = np.cumsum(lengths) - lengths
-        for piece, numbers, counts in self.rows:
+        for piece, numbers, counts in self._rows:
             sizes = lengths[numbers]
             ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
             yield piece, ragged_take(flat, starts[numbers], sizes), ends
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+def _blocks(batches: Iterator[pa.RecordBatch], names: list[str] | None = None) -> Iterator[tuple[int, Block]]:
     """Blocks of a partition with their ids. The same partition gives the same blocks, so both
     passes over the documents agree on them."""
-    number, block = TaskContext.get().partitionId() << 32, Block()
+    number, block = TaskContext.get().partitionId() << 32, Block(names)
     for batch in batches:
         for piece in pieces(batch):
-            if block.rows and block.bytes >= BLOCK_BYTES:
+            if not block.empty and block.bytes >= BLOCK_BYTES:
                 yield number, block
-                number, block = number + 1, Block()
+                number, block = number + 1, Block(names)
             block.add(piece)
-    if block.rows:
+    if not block.empty:
         yield number, block
 
 
@@ -106,6 +113,7 @@ def _block_words(buckets: int):
                 [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, number, np.int64)),
                  pa.array([_planes(order[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
                  words.cast(pa.list_(pa.string()))], ["bucket", "block", "places", "words"])
+            del block, words, bucket, order  # before the next block fills
 
     return run
 
@@ -161,13 +169,14 @@ def encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
              .mapInArrow(encode_words, "block bigint, places binary, n_words bigint, lengths binary, n_ids bigint, ids binary"))
 
     def block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _blocks(batches):
+        for number, block in _blocks(batches, names):
             for piece, flat, ends in block.texts():
                 sizes = np.diff(ends)
                 yield pa.RecordBatch.from_arrays(
                     [*(piece.column(c) for c in names), pa.array(np.full(len(sizes), number, np.int64)),
                      pa.array(sizes), pa.array([_planes(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())],
                     [*names, "_block", "_size", "_words"])
+            del block  # before the next one fills
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", " if kept else ""
     texts = docs.mapInArrow(block_texts, columns + "_block bigint, _size bigint, _words binary")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadlens.llm import byte_bpe, id_coder, id_files, packing
@@ -63,6 +65,20 @@ def test_long_texts_beside_wide_columns_decode(spark):
         spark.conf.set(limit, before)
 
 
+def test_blocks_do_not_hold_their_texts():
+    # Made-up texts of 8 MB, in one buffer with their ids as Spark hands them over.
+    made = pa.record_batch({"doc_id": pa.array(range(80)), "text": pa.array(["word " * 20_000] * 80)})
+    data = made.serialize().to_pybytes()
+    batch, block = pa.ipc.read_record_batch(pa.py_buffer(data), made.schema), byte_bpe.Block(["doc_id"])
+    held = sys.getrefcount(data)
+    block.add(batch)
+    del batch
+    assert sys.getrefcount(data) < held
+    (rows, words, ends), = block.texts()
+    assert rows.to_pydict() == {"doc_id": list(range(80))}
+    assert len(words) == ends[-1] == 80 * 20_001
+
+
 def test_packed_runs_rebuild_every_document(odd_docs, no_docs, odd_rows):
     tokenizer = tokenizer_file(os.path.join(FOLDER, "word_bpe_49k.json"))
     runs = packing.pack(odd_docs.select("doc_id", "text", "n_chars"), tokenizer, END, size=512).toPandas()
