@@ -12,6 +12,7 @@ from roadlens.jobs import warehouse as jobs
 from roadlens.plans import deliveries, governance, ingest, reports, star, summaries, warehouse
 from roadlens.plans import warehouse_sql as sql
 from roadlens.plans.star import ACCIDENT_FACT_SQL
+from roadlens.session import JVM_METHOD_LIMIT, METHOD_LIMIT_CONF, SPARK_METHOD_LIMIT
 from roadlens.sources.tables import with_file
 
 from .conftest import assert_same_rows, duck_for
@@ -34,6 +35,17 @@ def test_matches_sql_odd_rows(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir).execute(query).df())
 
 
+def test_wide_accident_rows_run_in_methods_that_the_jvm_compiles(spark, small_dir):
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    try:
+        for chosen, kept in ((SPARK_METHOD_LIMIT, JVM_METHOD_LIMIT), ("5000", "5000")):
+            spark.conf.set(METHOD_LIMIT_CONF, chosen)
+            common.accidents(spark, small_dir)
+            assert spark.conf.get(METHOD_LIMIT_CONF) == kept
+    finally:
+        spark.conf.set(METHOD_LIMIT_CONF, before)
+
+
 def test_published_copy_has_no_raw_location(spark, odd_dir):
     jobs.publish_masked_warehouse(spark, odd_dir)
     from roadlens.session import job_dir
