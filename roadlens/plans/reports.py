@@ -6,8 +6,8 @@ multiplies rows: an id with k fact rows, k time rows, k location rows and m road
 for k·k·k·m combined rows, and the averages are weighted by that fan-out.
 
 Materialising the fan-out is quadratic in the repeats of a hot id. Instead every table is
-first reduced per id (and per report key) with map-side partial aggregation, and the joins
-meet one small row per (id, key). Sums over the combined rows factor exactly: the sum of
+first reduced per id (and per report key), and the joins meet one small row per (id, key). Each
+table is shuffled once, by its id, for both the reduction and the joins. Sums over the combined rows factor exactly: the sum of
 ``num_dead`` over the product is the fact-side sum times the row counts of the other sides.
 The result is the *report summary*: sums and counts per (year, season, county, raw urban
 flag, speed limit, traffic band or weather class), from which either report follows for any
@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import SEASONS
-from roadlens.functions.labels import (URBAN_RAW, density_band, rounded_ratio, urban_decode,
-                                       weather_class)
+from roadlens.functions.labels import (URBAN_RAW, WEATHER_CLASSES, density_band, rounded_ratio,
+                                       urban_decode, weather_class)
 
 DENSITY_REPORT = "density"
 WEATHER_REPORT = "weather"
@@ -71,9 +71,18 @@ class Selection:
 DEFAULT_SELECTION = Selection()
 
 
+# All tables meet on these: a number made of the id, and the id. Sorts compare numbers faster than texts.
+CASE = ("_hash", "id")
+
+
+def _by_case(df: DataFrame) -> DataFrame:
+    """The rows that have an id, moved to where the same case's rows of the other tables go."""
+    return df.where(F.col("id").isNotNull()).withColumn("_hash", F.xxhash64("id")).repartition(*CASE)
+
+
 def _fact_per_id(fact: DataFrame) -> DataFrame:
-    return (fact.where(F.col("id").isNotNull())
-            .groupBy("id")
+    return (_by_case(fact)
+            .groupBy(*CASE)
             .agg(F.count("id").alias("f_rows"),
                  F.coalesce(F.sum("num_dead"), F.lit(0)).alias("f_dead_sum"),
                  F.count("num_dead").alias("f_dead_n"),
@@ -84,11 +93,22 @@ def _fact_per_id(fact: DataFrame) -> DataFrame:
 
 
 def _count_per(df: DataFrame, keys: list[Column], name: str) -> DataFrame:
-    return (df.where(F.col("id").isNotNull())
-            .groupBy(F.col("id"), *keys).agg(F.count(F.lit(1)).alias(name)))
+    return _by_case(df).groupBy(*CASE, *keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def _classes_per_id(weather: DataFrame) -> DataFrame:
+    """How many weather rows of each class a case has, in a column for each of WEATHER_CLASSES."""
+    measured = F.col("precipitation").isNotNull() & F.col("wind_speed").isNotNull()
+    label = weather_class(F.col("precipitation"), F.col("wind_speed"))
+    return (_by_case(weather.where(measured)).withColumn("_class", label).groupBy(*CASE)
+            .agg(*[F.count_if(F.col("_class").eqNullSafe(F.lit(name))).alias(column)
+                   for column, name in _CLASS_COUNTS.items()]))
 
 
-def _weighted(joined: DataFrame, weights: list[str], keys: list[Column]) -> DataFrame:
+_CLASS_COUNTS = {f"w_{i}": name for i, name in enumerate(WEATHER_CLASSES)}
+
+
+def _weighted(joined: DataFrame, weights: list[str], keys: list[str]) -> DataFrame:
     """Sums weighted by the product of ``weights``, as decimals: a case delivered ten thousand
     times stands for more combined rows than a 64-bit integer counts."""
     w = F.lit(1).cast(EXACT)
@@ -100,49 +120,49 @@ def _weighted(joined: DataFrame, weights: list[str], keys: list[Column]) -> Data
                                   ("dead_sum", "dead_n", "injured_sum", "injured_n", "casualty_sum", "rows"))])
 
 
+def _report_row(report: str, density: Column, weather: Column, times: Column) -> Column:
+    return F.struct(F.lit(report).alias("report"), density.cast("string").alias("density"),
+                    weather.cast("string").alias("weather"), times.cast("decimal(19,0)").alias("_times"))
+
+
 def report_summary(star: dict[str, DataFrame], location_table: str = "masked_location_dim",
                    selection: Selection | None = None,
                    reports: tuple[str, ...] = (DENSITY_REPORT, WEATHER_REPORT)) -> DataFrame:
     """Sums and counts over the combined rows of both reports, one row per report and distinct
     (year, season, county, raw urban flag, speed limit, band, weather class); NULL is a value
-    of its own. With ``selection`` its filters are applied to each table before aggregating."""
+    of its own. With ``selection`` its filters are applied to each table before aggregating.
+
+    The tables are joined once for both reports. Only the sums of cases alike in everything that
+    either report asks for are then counted for each report."""
     sel_time = sel_loc = sel_road = F.lit(True)
     if selection is not None:
         sel_time = selection.time_filter(F.col("year"), F.col("season"))
         sel_loc = selection.location_filter(F.col("county"), F.col("urban"))
         sel_road = selection.road_filter(F.col("speed_limit"))
 
-    fact = _fact_per_id(star["accident_fact"])
-    times = _count_per(star["time_dim"].where(sel_time), [F.col("year"), F.col("season")], "t_n")
-    places = _count_per(star[location_table].where(sel_loc), [F.col("county"), F.col("urban")], "l_n")
     road = star["road_dim"].where(sel_road)
-    parts = []
+    band = density_band(F.col("highway_cars_per_day"))
+    if WEATHER_REPORT not in reports:
+        road = road.where(F.col("highway_cars_per_day").isNotNull())
+    if DENSITY_REPORT not in reports:
+        band = F.lit(None).cast("string")
+    joined = (_fact_per_id(star["accident_fact"])
+              .join(_count_per(star["time_dim"].where(sel_time), [F.col("year"), F.col("season")], "t_n"), [*CASE])
+              .join(_count_per(star[location_table].where(sel_loc), [F.col("county"), F.col("urban")], "l_n"), [*CASE])
+              .join(_count_per(road.withColumn("density", band), [F.col("speed_limit"), F.col("density")], "r_n"), [*CASE]))
+    alike, none = ["year", "season", "county", "urban", "speed_limit"], F.lit(None)
+    rows, classes = [], []
     if DENSITY_REPORT in reports:
-        bands = _count_per(road.where(F.col("highway_cars_per_day").isNotNull()),
-                           [F.col("speed_limit"),
-                            density_band(F.col("highway_cars_per_day")).alias("density")], "r_n")
-        joined = fact.join(times, "id").join(places, "id").join(bands, "id")
-        parts.append(_weighted(
-            joined, ["t_n", "l_n", "r_n"],
-            [F.col("year"), F.col("season"), F.col("county"), F.col("urban"),
-             F.col("speed_limit"), F.col("density")])
-            .withColumns({"report": F.lit(DENSITY_REPORT), "weather": F.lit(None).cast("string")}))
+        rows.append(F.when(F.col("density").isNotNull(), _report_row(DENSITY_REPORT, F.col("density"), none, F.lit(1))))
     if WEATHER_REPORT in reports:
-        speeds = _count_per(road, [F.col("speed_limit")], "r_n")
-        wdim = star["weather_dim"].where(F.col("precipitation").isNotNull()
-                                         & F.col("wind_speed").isNotNull())
-        classes = _count_per(wdim, [weather_class(F.col("precipitation"), F.col("wind_speed"))
-                                    .alias("weather")], "w_n")
-        joined = fact.join(classes, "id").join(times, "id").join(places, "id").join(speeds, "id")
-        parts.append(_weighted(
-            joined, ["w_n", "t_n", "l_n", "r_n"],
-            [F.col("year"), F.col("season"), F.col("county"), F.col("urban"),
-             F.col("speed_limit"), F.col("weather")])
-            .withColumns({"report": F.lit(WEATHER_REPORT), "density": F.lit(None).cast("string")}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SUMMARY_KEYS, *SUMMARY_MEASURES)
+        joined = joined.join(_classes_per_id(star["weather_dim"]), [*CASE], "left" if rows else "inner")
+        classes = list(_CLASS_COUNTS)
+        rows += [F.when(F.col(column) > 0, _report_row(WEATHER_REPORT, none, F.lit(name), F.col(column)))
+                 for column, name in _CLASS_COUNTS.items()]
+    sums = _weighted(joined, ["t_n", "l_n", "r_n"], [*alike, "density", *classes])
+    return (sums.select(*alike, *SUMMARY_MEASURES, F.inline(F.array_compact(F.array(*rows))))
+            .groupBy(*SUMMARY_KEYS)
+            .agg(*[F.sum((F.col(m) * F.col("_times")).cast(EXACT)).cast(EXACT).alias(m) for m in SUMMARY_MEASURES]))
 
 
 def deaths_by_density_from(summary: DataFrame, selection: Selection | None = DEFAULT_SELECTION,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.jobs import common, star_tables
 from roadlens.functions.calendar import calendar_columns, season
+from roadlens.functions.labels import density_band, weather_class
 from roadlens.plans import reports, star
 
 from .conftest import assert_same_rows, duck_for
@@ -83,3 +84,32 @@ def test_reports_survive_a_case_delivered_ten_thousand_times(spark, small_dir):
     assert deaths == {"10000+": 0.5, "2000-5000": 1.0, "5000-10000": 0.5}
     rainy = reports.severity_by_weather(models).where("weather = 'Rainy and calm'").first()
     assert (rainy.injured, rainy.deaths, rainy.avg_severity) == (pytest.approx(1.0), 1.0, 2.0)
+
+
+def test_summary_joins_the_tables_once_and_weighs_repeats(spark):
+    # Made-up rows: case a was loaded twice, matches two surveys and has weather rows of three kinds.
+    tables = {
+        "accident_fact": ("id string, num_dead int, num_injured int", [("a", 1, 2), ("a", 1, None), ("b", 0, 1), (None, 9, 9)]),
+        "time_dim": ("id string, year int, season string", [("a", 2020, "Fall"), ("a", 2020, "Fall"), ("b", None, "Spring")]),
+        "masked_location_dim": ("id string, county string, urban string", [("a", "X", "JAH"), ("a", "Y", "JAH"), ("b", None, "EI")]),
+        "road_dim": ("id string, speed_limit int, highway_cars_per_day int", [("a", 50, 100), ("a", 50, 9000), ("b", 90, None)]),
+        "weather_dim": ("id string, precipitation double, wind_speed double",
+                        [("a", 0.0, 1.0), ("a", 0.0, 2.0), ("a", 1.0, 9.0), ("a", -0.1, 1.0), ("a", None, 1.0), ("b", 2.0, 1.0)])}
+    star = {name: spark.createDataFrame(rows, schema) for name, (schema, rows) in tables.items()}
+    summary = reports.report_summary(star)
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert sum("Join" in line for line in plan.splitlines()) == 4
+
+    combined = star["accident_fact"]
+    for name in ("time_dim", "masked_location_dim", "road_dim"):
+        combined = combined.join(star[name], "id")
+    density = (combined.where("highway_cars_per_day IS NOT NULL")
+               .withColumns({"density": density_band(F.col("highway_cars_per_day")), "weather": F.lit(None), "report": F.lit("density")}))
+    weather = (combined.join(star["weather_dim"].where("precipitation IS NOT NULL AND wind_speed IS NOT NULL"), "id")
+               .withColumns({"density": F.lit(None), "weather": weather_class(F.col("precipitation"), F.col("wind_speed")),
+                             "report": F.lit("weather")}))
+    wanted = density.unionByName(weather, allowMissingColumns=True).groupBy(*reports.SUMMARY_KEYS).agg(
+        F.coalesce(F.sum("num_dead"), F.lit(0)), F.count("num_dead"), F.coalesce(F.sum("num_injured"), F.lit(0)),
+        F.count("num_injured"), F.coalesce(F.sum(F.col("num_dead") + F.col("num_injured")), F.lit(0)), F.count("*"))
+    found = summary.select(*reports.SUMMARY_KEYS, *[F.col(m).cast("long") for m in reports.SUMMARY_MEASURES])
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, wanted.collect())))
