@@ -79,3 +79,9 @@ def test_selections_meet_counts_and_not_single_cases(spark):
     counts = plans.selection_match_counts(accidents, selections)
     assert sorted(map(tuple, counts.collect())) == [(1, 4, 2), (2, 2, 2), (3, 0, 0), (4, 0, 0)]
     assert "distinct case_id" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [jobs.accident_feature_table, jobs.adjusted_severity_risks])
+def test_features_pick_the_current_accidents_only_once(spark, small_dir, job):
+    # What is left to run reads the stored ones, not all deliveries again.
+    assert not [file for file in job(spark, small_dir).inputFiles() if "crash_records" in file]
